@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakewarden import FILE_KEY, SAMPLE_KEY
 from lakewarden.functions.csvtext import split_fields, text_lines
 from lakewarden.functions.entities import entity_udf
+from lakewarden.functions.jsondoc import json_ok
 from lakewarden.functions.pii_rules import classification, name_pii_types, value_category
 from lakewarden.functions.text import trim_ws
 from lakewarden.operators.profiling import chosen_samples, profile_columns, profiled_samples
@@ -132,6 +133,30 @@ def sensitive_files_by_environment(profiles: DataFrame, listings: DataFrame, con
     return d.groupBy("env_type", "account", "classification").agg(F.count(F.lit(1)).alias("files"))
 
 
+def pii_sample_leaks(catalog: DataFrame) -> DataFrame:
+    """Catalog rows that store sample values of columns whose names are personal data."""
+    doc = F.from_json(
+        F.when(json_ok(F.col("schema_json")), F.col("schema_json")),
+        "struct<columns: array<struct<name: string, sample_values: array<string>>>>",
+    )
+    d = catalog.select("id", doc["columns"].alias("_cols")).where(F.col("_cols").isNotNull())
+    leaking = F.filter("_cols", lambda c: (F.coalesce(F.size(c["sample_values"]), F.lit(0)) > 0) & (F.size(name_pii_types(c["name"])) > 0))
+    d = d.select(
+        "id", F.transform(leaking, lambda c: c["name"]).alias("leak_columns"),
+        F.aggregate(leaking, F.lit(0).cast("bigint"), lambda acc, c: acc + F.size(c["sample_values"])).alias("value_count"),
+    )
+    return d.where(F.size("leak_columns") > 0)
+
+
+def credential_leak_check(catalog: DataFrame) -> DataFrame:
+    """Catalog rows whose stored location carries an account key, and whose account it names."""
+    loc = F.col("storage_location")
+    d = catalog.where(F.lower(loc).contains("accountkey="))
+    secret = F.when(loc.contains("AccountName="), F.regexp_extract(loc, "AccountName=([^;]*)", 1))
+    d = d.select("id", "storage_identifier", secret.alias("secret_account"))
+    return d.withColumn("mismatch", ~F.col("secret_account").eqNullSafe(F.col("storage_identifier")) | F.col("secret_account").isNull())
+
+
 # ---- jobs over a table folder -------------------------------------------------
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -166,6 +191,14 @@ def pii_column_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     return pii_column_classifier(read_table(spark, root, "file_samples"))
 
 
+def pii_sample_leaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return pii_sample_leaks(read_table(spark, root, "data_discovery"))
+
+
+def credential_leak_check_job(spark: SparkSession, root: str) -> DataFrame:
+    return credential_leak_check(read_table(spark, root, "data_discovery"))
+
+
 def sensitive_files_by_environment_job(spark: SparkSession, root: str) -> DataFrame:
     return sensitive_files_by_environment(
         _profiles(spark, root), read_table(spark, root, "listings"), read_table(spark, root, "scan_configs")
