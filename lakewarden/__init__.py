@@ -13,3 +13,19 @@ __all__ = ["FILE_KEY", "SAMPLE_KEY"]
 FILE_KEY = ["storage_type", "account", "container", "full_path"]
 # A sample (or an inventory row) is one file in one scan.
 SAMPLE_KEY = ["scan_id"] + FILE_KEY
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs reference helpers in this package; pickling them by value
+    lets executors run them without the package being installed there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

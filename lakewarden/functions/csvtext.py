@@ -41,30 +41,53 @@ def split_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def _is_int(v: Column) -> Column:
-    return v.rlike(INT_RE)
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-
-def _is_double(v: Column) -> Column:
-    return v.rlike(INT_RE) | v.rlike(DECIMAL_RE) | v.rlike(SPECIAL_FLOAT_RE)
+    Catalyst inlines repeated sub-expressions; binding an array or struct
+    through a one-element ``transform`` keeps it from being recomputed for
+    every reference.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def vote_type(values: Column) -> Column:
-    """Type label of trimmed string values: first of int64, double, bool, date that 80% fit."""
-    vals = F.filter(F.transform(values, trim_ws), lambda v: v.isNotNull() & (v != ""))
-    n = F.size(vals)
-
-    def share(pred) -> Column:
-        return F.size(F.filter(vals, pred)) >= n * F.lit(0.8)
-
-    return (
-        F.when(n == 0, F.lit("string"))
-        .when(share(_is_int), F.lit("int64"))
-        .when(share(_is_double), F.lit("double"))
-        .when(share(lambda v: v.rlike(BOOL_RE)), F.lit("bool"))
-        .when(share(lambda v: v.rlike(DATE_RE)), F.lit("date"))
-        .otherwise(F.lit("string"))
-    )
-
-
-__all__ = ["WS_CLASS", "text_lines", "split_fields", "vote_type"]
+    """Type label of string values: first of int64, double, bool, date that 80% fit.
+
+    Values are trimmed and blanks dropped; all four tests are counted in
+    one pass over the values.
+    """
+    zero = F.lit(0)
+    init = F.struct(zero.alias("n"), zero.alias("i"), zero.alias("d"), zero.alias("b"), zero.alias("t"))
+
+    def step(acc: Column, raw: Column) -> Column:
+        v = trim_ws(raw)
+        keep = v.isNotNull() & (v != "")
+        is_int = v.rlike(INT_RE)
+
+        def add(cond: Column, field: str) -> Column:
+            return acc[field] + F.when(keep & cond, 1).otherwise(0)
+
+        return F.struct(
+            add(F.lit(True), "n").alias("n"),
+            add(is_int, "i").alias("i"),
+            add(is_int | v.rlike(DECIMAL_RE) | v.rlike(SPECIAL_FLOAT_RE), "d").alias("d"),
+            add(v.rlike(BOOL_RE), "b").alias("b"),
+            add(v.rlike(DATE_RE), "t").alias("t"),
+        )
+
+    def decide(c: Column) -> Column:
+        need = c["n"] * F.lit(0.8)
+        return (
+            F.when(c["n"] == 0, F.lit("string"))
+            .when(c["i"] >= need, F.lit("int64"))
+            .when(c["d"] >= need, F.lit("double"))
+            .when(c["b"] >= need, F.lit("bool"))
+            .when(c["t"] >= need, F.lit("date"))
+            .otherwise(F.lit("string"))
+        )
+
+    return bind(F.aggregate(F.coalesce(values, F.array().cast("array<string>")), init, step), decide)
+
+
+__all__ = ["WS_CLASS", "bind", "text_lines", "split_fields", "vote_type"]

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.strip() removes, as a Java regex class.
-WS_CLASS = r"[\s\x0b\x1c-\x1f\x85\xa0  -     　]"
+# The characters Python's str.strip() removes.
+WS_CHARS = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+WS_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WS_CHARS) + "]"
 
 
 def trim_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind, not only spaces."""
-    return F.regexp_replace(c, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(c: Column) -> Column:

@@ -74,20 +74,22 @@ def _fold(state: DataFrame | None, effects: DataFrame) -> DataFrame:
     )
 
 
-def catalog_replay(listings: DataFrame, configs: DataFrame, catalog: DataFrame, out_dir: str) -> DataFrame:
-    """Fold the scans into the catalog one day-batch at a time, in time order.
-
-    Each batch's effects are joined onto the previous snapshot and written
-    as a new snapshot, which also cuts the plan lineage; the last snapshot
-    is the catalog after the last scan.  The loop runs once per day of
-    listings, not once per file or scan.
+def catalog_replay(listings: DataFrame, configs: DataFrame, catalog: DataFrame, out_dir: str, batch_days: int = 7) -> DataFrame:
+    """Fold the scans into the catalog one time batch at a time, in time order.
+
+    A batch holds the scans of ``batch_days`` consecutive days; inside it the
+    per-file effects are computed in listing order.  Each batch's effects are
+    joined onto the previous snapshot and written as a new snapshot, which
+    also cuts the plan lineage; the last snapshot is the catalog after the
+    last scan.  The loop runs once per batch, not once per file or scan.
     """
     spark = listings.sparkSession
-    log = write_table(scan_change_log(listings, configs, catalog).withColumn("_day", F.to_date("listed_at")), f"{out_dir}/change_log")
-    days = [r[0] for r in log.select("_day").distinct().orderBy("_day").collect()]
+    batch_no = F.floor(F.datediff(F.to_date("listed_at"), F.lit("1970-01-01").cast("date")) / batch_days)
+    log = write_table(scan_change_log(listings, configs, catalog).withColumn("_batch", batch_no), f"{out_dir}/change_log")
+    batches = [r[0] for r in log.select("_batch").distinct().orderBy("_batch").collect()]
     state = None
-    for i, day in enumerate(days):
-        batch = log.where(F.col("_day") == F.lit(day))
+    for i, b in enumerate(batches):
+        batch = log.where(F.col("_batch") == F.lit(b))
         state = write_table(_fold(state, _batch_effects(batch)), f"{out_dir}/snapshot-{i:05d}")
     if state is None:
         state = spark.createDataFrame([], _fold(None, _batch_effects(log)).schema)

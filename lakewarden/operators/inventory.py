@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewarden import FILE_KEY, SAMPLE_KEY
-from lakewarden.functions.hashing import listing_file_hash
+from lakewarden.functions.hashing import iso_seconds, listing_file_hash, shake128_hex32
 from lakewarden.functions.text import clean_etag, extension_of, format_of, is_blank, last_segment, trim_ws
 from lakewarden.operators.ordered import previous_values, running_sum
 from lakewarden.session import work_dir
@@ -68,12 +68,19 @@ def file_descriptors(listings: DataFrame) -> DataFrame:
     )
 
 
-def file_fingerprints(listings: DataFrame) -> DataFrame:
-    """Listing fingerprint of each file version: hash of etag, size and modified time."""
+def file_fingerprints(listings: DataFrame, algorithm: str = "sha256") -> DataFrame:
+    """Listing fingerprint of each file version: hash of etag, size and modified time.
+
+    ``algorithm`` 'shake128' reproduces hashes stored by SHAKE-128 instead of
+    the default SHA-256 prefix.
+    """
     inv = file_inventory(listings)
-    return inv.select(
-        *SAMPLE_KEY, "etag", listing_file_hash(F.col("etag"), F.col("size"), F.col("last_modified")).alias("file_hash")
-    )
+    if algorithm == "shake128":
+        text = F.concat(F.col("etag"), F.lit("_"), F.col("size").cast("string"), F.lit("_"), iso_seconds(F.col("last_modified")))
+        digest = shake128_hex32(text)
+    else:
+        digest = listing_file_hash(F.col("etag"), F.col("size"), F.col("last_modified"))
+    return inv.select(*SAMPLE_KEY, "etag", digest.alias("file_hash"))
 
 
 def late_listing_rows(listings: DataFrame, lateness: str = "15 minutes") -> DataFrame:

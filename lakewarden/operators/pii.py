@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden import FILE_KEY, SAMPLE_KEY
-from lakewarden.functions.csvtext import split_fields, text_lines
+from lakewarden.functions.csvtext import bind, split_fields, text_lines
 from lakewarden.functions.entities import entity_udf
 from lakewarden.functions.jsondoc import json_ok
 from lakewarden.functions.pii_rules import classification, name_pii_types, value_category
@@ -18,32 +18,28 @@ from lakewarden.sources.tables import read_table
 
 def tag_columns(profiles: DataFrame) -> DataFrame:
     """Add ``pii_types`` and ``pii_detected`` to every element of ``columns``."""
-    tagged = F.transform(
-        "columns",
-        lambda c: c.withField("pii_types", name_pii_types(c["name"])).withField(
-            "pii_detected", F.size(name_pii_types(c["name"])) > 0
-        ),
-    )
-    return profiles.withColumn("columns", tagged)
+    def tag(c):
+        return bind(name_pii_types(c["name"]), lambda t: c.withField("pii_types", t).withField("pii_detected", F.size(t) > 0))
+
+    return profiles.withColumn("columns", F.transform("columns", tag))
 
 
 def pii_column_tags(profiles: DataFrame) -> DataFrame:
     """One row per profiled column with its personal-data types by name rules."""
     cols = profile_columns(profiles).select(*SAMPLE_KEY, "ordinal", "name")
-    types = name_pii_types(F.col("name"))
-    return cols.select(*SAMPLE_KEY, "ordinal", "name", types.alias("pii_types"), (F.size(types) > 0).alias("pii_detected"))
+    typed = cols.select(*SAMPLE_KEY, "ordinal", "name", name_pii_types(F.col("name")).alias("pii_types"))
+    return typed.withColumn("pii_detected", F.size("pii_types") > 0)
 
 
 def pii_summary(profiles: DataFrame) -> DataFrame:
     """Per sample: column count, flagged column count, types and flagged names."""
-    d = tag_columns(profiles)
-    flagged = F.filter("columns", lambda c: c["pii_detected"])
+    d = tag_columns(profiles).select(*SAMPLE_KEY, "columns", F.filter("columns", lambda c: c["pii_detected"]).alias("_flagged"))
     return d.select(
         *SAMPLE_KEY,
         F.size("columns").cast("int").alias("num_columns"),
-        F.size(flagged).cast("int").alias("pii_columns"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform(flagged, lambda c: c["pii_types"])))).alias("pii_types"),
-        F.transform(flagged, lambda c: c["name"]).alias("columns_with_pii"),
+        F.size("_flagged").cast("int").alias("pii_columns"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("_flagged", lambda c: c["pii_types"])))).alias("pii_types"),
+        F.transform("_flagged", lambda c: c["name"]).alias("columns_with_pii"),
     )
 
 
@@ -91,12 +87,12 @@ def csv_cells(samples: DataFrame) -> DataFrame:
 def pii_value_scan(samples: DataFrame) -> DataFrame:
     """CSV columns whose cell values look like personal data, whatever their names."""
     d = csv_cells(samples).withColumn("_cats", F.transform("values", value_category))
-    hits = F.filter("_cats", lambda c: c.isNotNull())
+    d = d.select(*SAMPLE_KEY, "ordinal", "name", "values", F.filter("_cats", lambda c: c.isNotNull()).alias("_hits"))
     d = d.select(
         *SAMPLE_KEY, "ordinal", "name",
         F.size("values").cast("bigint").alias("value_count"),
-        F.size(hits).cast("bigint").alias("matches"),
-        F.array_sort(F.array_distinct(hits)).alias("value_types"),
+        F.size("_hits").cast("bigint").alias("matches"),
+        F.array_sort(F.array_distinct("_hits")).alias("value_types"),
     )
     return d.where(F.col("matches") > 0)
 

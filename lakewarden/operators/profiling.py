@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewarden import FILE_KEY, SAMPLE_KEY
-from lakewarden.functions.csvtext import split_fields, text_lines, vote_type
+from lakewarden.functions.csvtext import bind, split_fields, text_lines, vote_type
 from lakewarden.functions.hashing import hex32
 from lakewarden.functions.profilers import json_profile_udf, parquet_profile_udf
 from lakewarden.functions.text import decode_utf8, format_of, is_blank, last_segment, trim_ws
@@ -54,16 +54,17 @@ def csv_profiles(chosen: DataFrame) -> DataFrame:
 
     def column(name, i):
         ordinal = (i + 1).cast("int")
-        values = F.filter(F.transform(F.col("_rows"), lambda r: F.try_element_at(r, ordinal)), lambda v: v.isNotNull())
-        values = F.transform(values, trim_ws)
+        values = F.transform(
+            F.filter(F.transform(F.col("_rows"), lambda r: F.try_element_at(r, ordinal)), lambda v: v.isNotNull()), trim_ws
+        )
         clean = trim_ws(name)
-        return F.struct(
+        return bind(values, lambda vs: F.struct(
             ordinal.alias("ordinal"),
             F.when(clean == "", F.concat(F.lit("column_"), ordinal.cast("string"))).otherwise(clean).alias("name"),
-            vote_type(values).alias("type"),
+            vote_type(vs).alias("type"),
             F.lit(True).alias("nullable"),
-            values.alias("sample_values"),
-        )
+            vs.alias("sample_values"),
+        ))
 
     cols = F.transform(F.coalesce(F.col("_header"), F.array().cast("array<string>")), column)
     return d.select(
@@ -175,9 +176,9 @@ def infer_column_types(samples: DataFrame) -> DataFrame:
         F.transform(F.col("_rows"), lambda r: trim_ws(F.try_element_at(r, ordinal))),
         lambda v: v.isNotNull() & (v != ""),
     )
-    return d.select(
-        *SAMPLE_KEY, ordinal.alias("ordinal"), vote_type(values).alias("type"), F.size(values).cast("bigint").alias("value_count")
-    )
+    voted = bind(values, lambda vs: F.struct(vote_type(vs).alias("type"), F.size(vs).cast("bigint").alias("value_count")))
+    d = d.select(*SAMPLE_KEY, ordinal.alias("ordinal"), voted.alias("_v"))
+    return d.select(*SAMPLE_KEY, "ordinal", F.col("_v.type").alias("type"), F.col("_v.value_count").alias("value_count"))
 
 
 def schema_fingerprints(profiles: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each file in ``operators/sql`` is named after the query it checks and reads
 the input tables as views named after them.  Tests run both sides over the

@@ -56,3 +56,11 @@ def test_value_category(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(value_category(F.col("v"))).collect()]
     assert got == ["SSN", "CreditCardNumber", None, "Email", None, "IPAddress", "PhoneNumber", None]
+
+
+def test_shake128_option(spark):
+    from lakewarden.functions.hashing import shake128_hex32
+
+    df = spark.createDataFrame([("{}", b"")], "t string, b binary")
+    row = df.select(shake128_hex32(F.col("t")), shake128_hex32(F.col("b"))).first()
+    assert tuple(row) == ("468067f3e2f88531db254c9c96b0e335", "7f9c2ba4e88f827d616045507605853e")
