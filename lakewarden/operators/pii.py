@@ -153,6 +153,25 @@ def credential_leak_check(catalog: DataFrame) -> DataFrame:
     return d.withColumn("mismatch", ~F.col("secret_account").eqNullSafe(F.col("storage_identifier")) | F.col("secret_account").isNull())
 
 
+def public_sensitive_files(profiles: DataFrame, containers: DataFrame) -> DataFrame:
+    """Files whose latest sample is Confidential or Restricted and whose container allows public reads.
+
+    Container settings are one row per container, so they are broadcast
+    after a size check; each file's latest sample comes from a combinable
+    ``max_by`` over scans.
+    """
+    from lakewarden.operators.targets import broadcast_if_small
+
+    classes = classify_files(profiles)
+    latest = classes.groupBy(*FILE_KEY).agg(F.max_by(F.struct("scan_id", "classification"), "scan_id").alias("_c"))
+    latest = latest.select(*FILE_KEY, F.col("_c.scan_id").alias("scan_id"), F.col("_c.classification").alias("classification"))
+    public = containers.where(F.col("public_access").isNotNull() & (trim_ws(F.col("public_access")) != "")).select(
+        "account", "storage_type", "container", "public_access"
+    ).dropDuplicates(["account", "storage_type", "container"])
+    d = latest.where(F.col("classification") != "Internal").join(broadcast_if_small(public), ["account", "storage_type", "container"])
+    return d.select("storage_type", "account", "container", "full_path", "public_access", "classification", F.col("scan_id").alias("latest_scan_id"))
+
+
 # ---- jobs over a table folder -------------------------------------------------
 
 def _profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +214,10 @@ def credential_leak_check_job(spark: SparkSession, root: str) -> DataFrame:
     return credential_leak_check(read_table(spark, root, "data_discovery"))
 
 
+def public_sensitive_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return public_sensitive_files(_profiles(spark, root), read_table(spark, root, "storage_containers"))
+
+
 def sensitive_files_by_environment_job(spark: SparkSession, root: str) -> DataFrame:
     return sensitive_files_by_environment(
         _profiles(spark, root), read_table(spark, root, "listings"), read_table(spark, root, "scan_configs")

@@ -64,3 +64,28 @@ def test_shake128_option(spark):
     df = spark.createDataFrame([("{}", b"")], "t string, b binary")
     row = df.select(shake128_hex32(F.col("t")), shake128_hex32(F.col("b"))).first()
     assert tuple(row) == ("468067f3e2f88531db254c9c96b0e335", "7f9c2ba4e88f827d616045507605853e")
+
+
+def test_public_sensitive_files(spark):
+    import datetime as dt
+
+    from jobs import table
+    from lakewarden.operators.pii import public_sensitive_files
+    from lakewarden.operators.profiling import profiled_samples
+
+    t0 = dt.datetime(2024, 1, 1)
+
+    def s(path, data, scan, container="pub"):
+        return {"scan_id": scan, "sampled_at": t0, "storage_type": "azure_blob", "account": "a", "container": container,
+                "full_path": path, "etag": "e", "byte_offset": 0, "sample": data, "error": None}
+
+    samples = table(spark, "file_samples", [
+        s("a.csv", b"id,email\n1,x\n", 1), s("a.csv", b"id,total\n1,2\n", 2),
+        s("b.csv", b"id,zip\n1,2\n", 1), s("c.csv", b"id,email\n1,x\n", 1, container="private"),
+    ])
+    containers = table(spark, "storage_containers", [
+        {"account": "a", "storage_type": "azure_blob", "container": "pub", "created_at": t0, "public_access": "blob"},
+        {"account": "a", "storage_type": "azure_blob", "container": "private", "created_at": t0, "public_access": None},
+    ])
+    got = {(r["full_path"], r["classification"]) for r in public_sensitive_files(profiled_samples(samples), containers).collect()}
+    assert got == {("b.csv", "Restricted")}
