@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewarden.functions.timeutil import ntz
 from lakewarden import FILE_KEY, SAMPLE_KEY
 from lakewarden.functions.hashing import key_id
 from lakewarden.functions.jsondoc import (
@@ -163,7 +164,7 @@ def _file_metadata_json(name: Column, size: Column, last_modified: Column) -> Co
 
 def new_catalog_rows(batch: DataFrame, as_of: dt.datetime, extra: dict[str, Column] | None = None) -> DataFrame:
     """Pending catalog rows (full catalog schema) for batch keys with size, last_modified, name."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     values = {
         "id": key_id(*[F.col(c) for c in FILE_KEY]),
         "storage_location": _location_json(F.col("storage_type"), F.col("account"), F.col("container"), F.col("full_path")),
@@ -202,7 +203,7 @@ def catalog_merge(listings: DataFrame, configs: DataFrame, catalog: DataFrame, a
     updates = matched.where(F.col("id").isNotNull()).select(
         "id", F.col("size").alias("_size"), F.col("last_modified").alias("_lm")
     )
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     merged = catalog.join(updates, "id", "left")
     changed = F.col("_size").isNotNull() & (
         ~F.col("_size").eqNullSafe(F.col("file_size_bytes")) | ~F.col("_lm").eqNullSafe(F.col("file_last_modified"))

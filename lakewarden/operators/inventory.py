@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakewarden.functions.timeutil import micros_between
 from lakewarden import FILE_KEY, SAMPLE_KEY
 from lakewarden.functions.hashing import iso_seconds, listing_file_hash, shake128_hex32
 from lakewarden.functions.text import clean_etag, extension_of, format_of, is_blank, last_segment, trim_ws
@@ -86,7 +87,7 @@ def file_fingerprints(listings: DataFrame, algorithm: str = "sha256") -> DataFra
 def late_listing_rows(listings: DataFrame, lateness: str = "15 minutes") -> DataFrame:
     """Rows that reached the table more than ``lateness`` after they were listed."""
     late = listings.where(F.col("received_at") > F.col("listed_at") + F.expr(f"INTERVAL {lateness}"))
-    delay = F.floor((F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("listed_at").cast("timestamp"))) / 1_000_000)
+    delay = F.floor(micros_between(F.col("listed_at"), F.col("received_at")) / 1_000_000)
     return late.select(*SAMPLE_KEY, "listed_at", "received_at", delay.cast("bigint").alias("delay_seconds"))
 
 
@@ -135,7 +136,7 @@ def file_version_history(listings: DataFrame) -> DataFrame:
     # valid_to is the next version's valid_from: the previous row in descending order.
     nxt = previous_values(
         versions.withColumn("_neg", -F.col("version_no")), FILE_KEY, ["_neg"], ["valid_from"],
-        -F.floor(F.unix_micros(F.col("valid_from").cast("timestamp")) / 86_400_000_000), prefix="next_",
+        -F.datediff(F.to_date("valid_from"), F.lit("1970-01-01").cast("date")), prefix="next_",
     )
     return nxt.select(
         *FILE_KEY, "version_no", "size", "last_modified", "etag", "valid_from",

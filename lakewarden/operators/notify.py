@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewarden.functions.timeutil import micros_between, ntz
 from lakewarden.functions.jsondoc import json_field
 from lakewarden.functions.text import trim_ws
 from lakewarden.operators.catalog import assert_unique_ids, scrubbed_catalog, write_snapshot
@@ -22,7 +23,7 @@ DEFAULT_RECIPIENTS = ["data-gov@example.com", " ", "lake-owners@example.org"]
 
 
 def _since(as_of: dt.datetime, minutes: int):
-    return F.lit(as_of - dt.timedelta(minutes=minutes)).cast("timestamp_ntz")
+    return ntz(as_of - dt.timedelta(minutes=minutes))
 
 
 def notification_digest(catalog: DataFrame, as_of: dt.datetime = AS_OF, lookback_minutes: int = LOOKBACK_MINUTES, base_link: str = "") -> DataFrame:
@@ -75,7 +76,7 @@ def apply_notifications(catalog: DataFrame, marks: DataFrame) -> DataFrame:
 
 def missed_notifications(catalog: DataFrame, as_of: dt.datetime = AS_OF, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     rows = catalog.where(F.col("notification_sent_at").isNull() & (F.col("discovered_at") < _since(as_of, lookback_minutes)))
-    age = F.floor((F.lit(as_of).cast("timestamp").cast("long") - F.col("discovered_at").cast("timestamp").cast("long")) / 60)
+    age = F.floor(micros_between(F.col("discovered_at"), ntz(as_of)) / 60_000_000)
     return rows.select("id", "discovered_at", age.cast("bigint").alias("age_minutes"))
 
 
@@ -96,7 +97,7 @@ def notification_run(
     files = outbox.count()
     sent = files > 0 and bool(to) and send(f"{out_dir}/outbox", to)
     if sent:
-        marks = outbox.select("id", F.lit(as_of).cast("timestamp_ntz").alias("notification_sent_at"), F.lit(to).alias("recipients"))
+        marks = outbox.select("id", ntz(as_of).alias("notification_sent_at"), F.lit(to).alias("recipients"))
         snap = write_snapshot(scrubbed_catalog(apply_notifications(catalog, marks)).drop("container"), f"{out_dir}/catalog")
         assert_unique_ids(snap)
     return spark.createDataFrame([(files, to, bool(sent))], "files bigint, recipients array<string>, sent boolean")
