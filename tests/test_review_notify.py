@@ -53,3 +53,26 @@ def test_no_recipients_sends_nothing(spark, tmp_path):
     r = notify.notification_run(c, str(tmp_path / "run2"), recipients=["x@example.org", "x@example.org"]).first()
     assert r["sent"] and r["recipients"] == ["x@example.org"]
     assert (tmp_path / "run2" / "catalog" / "_SUCCESS").exists()
+
+
+def test_ages_do_not_depend_on_session_zone(spark, sf001):
+    from lakewarden.operators.browse import pending_review_queue
+    from lakewarden.operators.inventory import late_listing_rows
+    from lakewarden.sources.tables import read_table
+
+    catalog, listings = read_table(spark, sf001, "data_discovery"), read_table(spark, sf001, "listings")
+
+    def snapshot():
+        return (
+            sorted(map(tuple, notify.missed_notifications(catalog).collect())),
+            sorted(map(tuple, pending_review_queue(catalog).collect())),
+            sorted(map(tuple, late_listing_rows(listings).collect())),
+        )
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
