@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.text import WS_CLASS, decode_utf8, trim_ws
 
 # One raw field followed by the comma appended to every line.
-_FIELD = r'("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*(?=,$)|[^,]*),'
+_FIELD = r'("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*(?=,$)|[^,]*),'
 _QUOTED = r'^"((?:[^"]|"")*)("?)(.*)$'
 
 # Type vote patterns (values are already trimmed).

@@ -14,8 +14,14 @@ JSON_COLUMNS = [
 
 
 def json_ok(c: Column) -> Column:
-    """True when the text is one complete JSON document (duplicate keys allowed)."""
-    return F.try_parse_json(c).isNotNull() | F.json_object_keys(c).isNotNull() | F.json_array_length(c).isNotNull()
+    """True when the text is one complete JSON document (duplicate keys allowed).
+
+    The JSON functions stop at the end of the first document.  Inside an
+    array and inside an object, anything after that end is an error.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def json_field(c: Column, path: str) -> Column:

@@ -18,13 +18,10 @@ JSON_COLUMN = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("type", T.StringType()),
     T.StructField("nullable", T.BooleanType()),
-    T.StructField("sample_values", T.ArrayType(T.StringType())),
 ])
 JSON_PROFILE = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("columns", T.ArrayType(JSON_COLUMN)),
-    T.StructField("structure", T.StringType()),
-    T.StructField("num_items", T.LongType()),
 ])
 PARQUET_COLUMN = T.StructType([
     T.StructField("name", T.StringType()),
@@ -37,60 +34,39 @@ PARQUET_PROFILE = T.StructType([
     T.StructField("num_rows", T.LongType()),
 ])
 
-SAMPLE_TEXT_LIMIT = 100
+# Labels of decoded JSON values; lists are labelled by what they hold.
+TYPE_LABELS = {type(None): "null", bool: "bool", int: "int64", float: "double", str: "string", dict: "object"}
 
 
 def json_type(value) -> str:
-    """Type label of a decoded JSON value; arrays are typed by their first element."""
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "bool"
-    if isinstance(value, int):
-        return "int64"
-    if isinstance(value, float):
-        return "double"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, list):
-        return f"array<{json_type(value[0])}>" if value else "array"
-    return "object"
-
-
-def _sample_text(value, dots: bool) -> str:
-    text = str(value)
-    if len(text) > SAMPLE_TEXT_LIMIT:
-        return text[:SAMPLE_TEXT_LIMIT] + ("..." if dots else "")
-    return text
-
-
-def profile_json_text(text: str | None) -> dict | None:
-    """Columns of one JSON document: object keys, keys of a first object item, or 'value'."""
+    """Type label of a decoded JSON value."""
+    depth = 0
+    while isinstance(value, list) and value:
+        value, depth = value[0], depth + 1
+    label = "array" if isinstance(value, list) else TYPE_LABELS[type(value)]
+    return "array<" * depth + label + ">" * depth
+
+
+def described_record(document) -> dict:
+    """The record whose fields stand for a document: itself, the first of a list, or a lone ``value``."""
+    if isinstance(document, list) and document:
+        return document[0] if isinstance(document[0], dict) else {"value": document[0]}
+    return document if isinstance(document, dict) else {}
+
+
+def profile_json_text(text: str | None) -> dict:
+    """Fields of one JSON document; ``ok`` is null without a text and false if it is not JSON."""
     if text is None:
-        return None
+        return {"ok": None, "columns": None}
     try:
-        doc = json.loads(text)
-    except ValueError:
-        return {"ok": False, "columns": [], "structure": None, "num_items": None}
-    cols: list[dict] = []
-    if isinstance(doc, dict):
-        for k, v in doc.items():
-            cols.append({"name": k, "type": json_type(v), "nullable": v is None, "sample_values": [_sample_text(v, True)]})
-        return {"ok": True, "columns": cols, "structure": "object", "num_items": None}
-    if isinstance(doc, list) and doc:
-        first = doc[0]
-        if isinstance(first, dict):
-            for k, v in first.items():
-                samples = [
-                    _sample_text(item[k], True) for item in doc[:2]
-                    if isinstance(item, dict) and item.get(k) is not None
-                ]
-                cols.append({"name": k, "type": json_type(v), "nullable": v is None, "sample_values": samples})
-            return {"ok": True, "columns": cols, "structure": "array_of_objects", "num_items": len(doc)}
-        samples = [_sample_text(v, False) for v in doc[:2]]
-        cols.append({"name": "value", "type": json_type(first), "nullable": False, "sample_values": samples})
-        return {"ok": True, "columns": cols, "structure": "array", "num_items": len(doc)}
-    return {"ok": True, "columns": [], "structure": "array", "num_items": len(doc) if isinstance(doc, list) else None}
+        document = json.loads(text)
+    except (ValueError, RecursionError):
+        return {"ok": False, "columns": []}
+    plain_items = isinstance(document, list) and not (document and isinstance(document[0], dict))
+    return {"ok": True, "columns": [
+        {"name": name, "type": json_type(value), "nullable": value is None and not plain_items}
+        for name, value in described_record(document).items()
+    ]}
 
 
 def profile_parquet_tail(tail: bytes | None) -> dict | None:
@@ -117,9 +93,7 @@ def profile_parquet_tail(tail: bytes | None) -> dict | None:
 
 @F.pandas_udf(JSON_PROFILE)
 def json_profile_udf(text: pd.Series) -> pd.DataFrame:
-    rows = [profile_json_text(t) for t in text]
-    return pd.DataFrame([r if r is not None else {"ok": None, "columns": None, "structure": None, "num_items": None} for r in rows],
-                        columns=["ok", "columns", "structure", "num_items"])
+    return pd.DataFrame([profile_json_text(t) for t in text], columns=["ok", "columns"])
 
 
 @F.pandas_udf(PARQUET_PROFILE)

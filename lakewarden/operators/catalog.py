@@ -10,14 +10,15 @@ raw listing rows, so a file listed many times adds no skew.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakewarden.functions.timeutil import ntz
 from lakewarden import FILE_KEY, SAMPLE_KEY
-from lakewarden.functions.hashing import key_id
+from lakewarden.functions.hashing import key_id, listing_file_hash
 from lakewarden.functions.jsondoc import (
     JSON_COLUMNS, has_credentials, iso_to_utc_ntz, json_field, json_ok, location_container, scrub_location,
 )
@@ -25,9 +26,9 @@ from lakewarden.functions.text import trim_ws
 from lakewarden.operators.inventory import file_inventory, file_rows, latest_inventory
 from lakewarden.operators.profiling import profiled_samples
 from lakewarden.functions.env import env_type_label
-from lakewarden.operators.targets import broadcast_if_small, inventory_filter
+from lakewarden.operators.targets import inventory_filter
 from lakewarden.session import work_dir
-from lakewarden.sources.sinks import write_table
+from lakewarden.sources.sinks import write_checked_table, write_table
 from lakewarden.sources.tables import DATA_DISCOVERY, read_table
 
 AS_OF = dt.datetime(2024, 2, 1)
@@ -123,12 +124,17 @@ def _stored_schema(schema_json: Column) -> Column:
     return F.coalesce(parsed["columns"], F.array().cast(SCHEMA_COLUMNS))
 
 
-def detect_changes(listings: DataFrame, configs: DataFrame, samples: DataFrame, catalog: DataFrame) -> DataFrame:
-    """new, schema_changed, content_changed or unchanged for each passing per-scan file."""
+def detect_changes(
+    listings: DataFrame, configs: DataFrame, samples: DataFrame, catalog: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
+    """new, schema_changed, content_changed or unchanged for each passing per-scan file.
+
+    ``profiles`` (from ``profiled_samples``) saves profiling the samples again.
+    """
     rows = inventory_filter(listings, configs)
     inv = file_inventory(listings).select(*SAMPLE_KEY, "size", "last_modified")
     stored = chosen_catalog_rows(catalog)
-    prof = profiled_samples(samples).where(F.size("columns") > 0).select(
+    prof = (profiled_samples(samples) if profiles is None else profiles).where(F.size("columns") > 0).select(
         *SAMPLE_KEY, F.transform("columns", lambda c: F.struct(c["name"].alias("name"), c["type"].alias("type"), c["nullable"].alias("nullable"))).alias("_new_schema")
     )
     d = rows.join(inv, SAMPLE_KEY, "left").join(stored, FILE_KEY, "left").join(prof, SAMPLE_KEY, "left")
@@ -162,11 +168,26 @@ def _file_metadata_json(name: Column, size: Column, last_modified: Column) -> Co
     ))
 
 
+def with_new_ids(files: DataFrame, taken: DataFrame, id_of: Callable[..., Column] = key_id) -> DataFrame:
+    """Add ``id`` to files that enter the catalog: a hash of the file key, the same on every run.
+
+    If the hash is ``taken`` already, or several files share it, the files after
+    the first (by key) are hashed again together with their place.
+    """
+    key = [F.col(c) for c in FILE_KEY]
+    place = F.row_number().over(Window.partitionBy("_id").orderBy(*key))
+    used = taken.select(F.col("id").alias("_used")).distinct()
+    d = files.withColumn("_id", id_of(*key)).withColumn("_place", place)
+    d = d.join(used, F.col("_id") == F.col("_used"), "left")
+    turn = F.col("_place") - F.when(F.col("_used").isNull(), 1).otherwise(0)
+    return d.withColumn("id", F.when(turn == 0, F.col("_id")).otherwise(id_of(*key, turn))).drop("_id", "_place", "_used")
+
+
 def new_catalog_rows(batch: DataFrame, as_of: dt.datetime, extra: dict[str, Column] | None = None) -> DataFrame:
-    """Pending catalog rows (full catalog schema) for batch keys with size, last_modified, name."""
+    """Pending catalog rows (full catalog schema) for files with id, size, last_modified, etag, name and labels."""
     ts = ntz(as_of)
     values = {
-        "id": key_id(*[F.col(c) for c in FILE_KEY]),
+        "id": F.col("id"),
         "storage_location": _location_json(F.col("storage_type"), F.col("account"), F.col("container"), F.col("full_path")),
         "storage_type": F.col("storage_type"),
         "storage_path": F.col("full_path"),
@@ -175,6 +196,11 @@ def new_catalog_rows(batch: DataFrame, as_of: dt.datetime, extra: dict[str, Colu
         "file_name": F.col("name"),
         "file_size_bytes": F.col("size"),
         "file_last_modified": F.col("last_modified"),
+        "file_hash": listing_file_hash(F.coalesce("etag", F.lit("")), F.col("size"), F.col("last_modified")),
+        "folder_path": F.col("folder_path"),
+        "environment": F.col("environment"),
+        "env_type": env_type_label(F.col("env_type"), F.col("account"), F.col("container"), F.col("folder_path")),
+        "data_source_type": F.col("data_source_type"),
         "schema_hash": F.lit(""),
         "schema_version": F.lit("1.0"),
         "discovered_at": ts,
@@ -194,10 +220,12 @@ def new_catalog_rows(batch: DataFrame, as_of: dt.datetime, extra: dict[str, Colu
 
 def catalog_merge(listings: DataFrame, configs: DataFrame, catalog: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Insert unknown passing files, refresh size and time of changed ones, keep the rest."""
-    passing = inventory_filter(listings, configs).select(*FILE_KEY).distinct()
-    latest = latest_inventory(listings).join(passing, FILE_KEY, "left_semi")
-    names = file_rows(listings).groupBy(*FILE_KEY).agg(F.max_by("name", "listed_at").alias("name"))
-    batch = latest.join(names, FILE_KEY, "left")
+    passing = inventory_filter(listings, configs).groupBy(*FILE_KEY).agg(F.min("config_id").alias("config_id"))
+    labels = configs.select("config_id", "environment", "env_type", "data_source_type")
+    names = file_rows(listings).groupBy(*FILE_KEY).agg(
+        F.max_by("name", "listed_at").alias("name"),
+        F.min_by("folder_path", F.struct("listed_at", "scan_id", "folder_path")).alias("folder_path"))
+    batch = latest_inventory(listings).join(passing, FILE_KEY).join(names, FILE_KEY).join(labels, "config_id", "left")
     stored = chosen_catalog_rows(catalog).select(*FILE_KEY, "id")
     matched = batch.join(stored, FILE_KEY, "left")
     updates = matched.where(F.col("id").isNotNull()).select(
@@ -216,7 +244,8 @@ def catalog_merge(listings: DataFrame, configs: DataFrame, catalog: DataFrame, a
         .withColumn("updated_at", F.when(F.col("_changed"), ts).otherwise(F.col("updated_at")))
         .select(*catalog.columns)
     )
-    fresh = new_catalog_rows(matched.where(F.col("id").isNull()), as_of).select(*catalog.columns)
+    unknown = with_new_ids(matched.where(F.col("id").isNull()).drop("id"), catalog)
+    fresh = new_catalog_rows(unknown, as_of).select(*catalog.columns)
     return merged.unionByName(fresh)
 
 
@@ -225,7 +254,7 @@ def catalog_records(listings: DataFrame, configs: DataFrame, catalog: DataFrame)
     passed = inventory_filter(listings, configs)
     keys = passed.groupBy(*FILE_KEY).agg(F.min("config_id").alias("config_id"))
     known = chosen_catalog_rows(catalog).select(*FILE_KEY)
-    unknown = keys.join(known, FILE_KEY, "left_anti")
+    unknown = with_new_ids(keys.join(known, FILE_KEY, "left_anti"), catalog)
     rows = file_rows(listings)
     facts = rows.groupBy(*FILE_KEY).agg(
         F.max_by(F.struct("name", "size", "last_modified"), F.struct("listed_at", "last_modified")).alias("_v"),
@@ -233,10 +262,10 @@ def catalog_records(listings: DataFrame, configs: DataFrame, catalog: DataFrame)
     )
     inv = file_inventory(listings)
     first_scan = inv.groupBy(*FILE_KEY).agg(F.min_by("folder_path", F.struct("listed_at", "scan_id")).alias("_folder"))
-    cfg = broadcast_if_small(configs.select("config_id", "environment", "env_type", "data_source_type"))
+    cfg = configs.select("config_id", "environment", "env_type", "data_source_type")
     d = unknown.join(facts, FILE_KEY).join(first_scan, FILE_KEY).join(cfg, "config_id")
     return d.select(
-        key_id(*[F.col(c) for c in FILE_KEY]).alias("id"), "storage_type", "account", "container",
+        "id", "storage_type", "account", "container",
         F.col("full_path").alias("storage_path"), F.col("_v.name").alias("file_name"),
         F.col("_v.size").alias("file_size_bytes"), F.col("_v.last_modified").alias("file_last_modified"),
         "discovered_at", F.lit("pending").alias("status"), F.lit("pending_review").alias("approval_status"),
@@ -256,12 +285,8 @@ def checked_statuses(catalog: DataFrame) -> DataFrame:
 
 
 def write_snapshot(catalog: DataFrame, path: str) -> DataFrame:
-    """Write a status-checked snapshot partitioned by storage type.
-
-    A bad status fails the write job, so no ``_SUCCESS`` marker (and no
-    committed file) appears.
-    """
-    return write_table(checked_statuses(catalog), path, partition_by=["storage_type"])
+    """Write a snapshot partitioned by storage type; a bad status or a repeated id leaves it incomplete."""
+    return write_checked_table(checked_statuses(catalog), path, assert_unique_ids, ["storage_type"])
 
 
 def assert_unique_ids(snapshot: DataFrame) -> None:
@@ -326,7 +351,6 @@ def catalog_merge_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge the passing listed files into the catalog and write the result as a new snapshot."""
     merged = catalog_merge(read_table(spark, root, "listings"), read_table(spark, root, "scan_configs"), _catalog(spark, root))
     snap = write_snapshot(scrubbed_catalog(merged), work_dir(spark, "catalog_merge"))
-    assert_unique_ids(snap)
     return snap.select(
         "id", "storage_type", "storage_identifier", "storage_path", "file_size_bytes", "file_last_modified",
         "status", "discovered_at", "last_checked_at", "updated_at",
@@ -340,7 +364,6 @@ def catalog_records_job(spark: SparkSession, root: str) -> DataFrame:
 def catalog_snapshot_write_job(spark: SparkSession, root: str) -> DataFrame:
     """Write a checked, partitioned snapshot and count the rows written per storage type."""
     snap = write_snapshot(scrubbed_catalog(_catalog(spark, root)), work_dir(spark, "catalog_snapshot"))
-    assert_unique_ids(snap)
     return snap.groupBy("storage_type").agg(F.count(F.lit(1)).alias("row_count"))
 
 

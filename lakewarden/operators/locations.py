@@ -24,8 +24,8 @@ URI_FORMS: list[tuple[str, str, int, int, int]] = [
     ("gcs", r"(?i)^gs://([^/]+)(?:/(.*))?$", 0, 1, 2),
     ("gcs", r"(?i)^https?://storage\.googleapis\.com/([^/]+)(?:/(.*))?$", 0, 1, 2),
     ("azure_blob", r"(?i)^https?://([^./]+)\.blob\.core\.windows\.net/([^/]+)(?:/(.*))?$", 1, 2, 3),
-    ("azure_blob", r"^([^/:]+)/([^/]+)/(.+)$", 1, 2, 3),
-    ("azure_blob", r"^()([^/:]+)/(.*)$", 1, 2, 3),
+    ("azure_blob", r"^([^/:]+)/([^/]+)/(.*)$", 1, 2, 3),
+    ("azure_blob", r"^()([^/:]+)/([^/]*)$", 1, 2, 3),
 ]
 
 

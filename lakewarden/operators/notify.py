@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakewarden.functions.timeutil import micros_between, ntz
 from lakewarden.functions.jsondoc import json_field
 from lakewarden.functions.text import trim_ws
-from lakewarden.operators.catalog import assert_unique_ids, scrubbed_catalog, write_snapshot
+from lakewarden.operators.catalog import scrubbed_catalog, write_snapshot
 from lakewarden.operators.ordered import global_position
 from lakewarden.session import work_dir
 from lakewarden.sources.sinks import write_table
@@ -99,7 +99,6 @@ def notification_run(
     if sent:
         marks = outbox.select("id", ntz(as_of).alias("notification_sent_at"), F.lit(to).alias("recipients"))
         snap = write_snapshot(scrubbed_catalog(apply_notifications(catalog, marks)).drop("container"), f"{out_dir}/catalog")
-        assert_unique_ids(snap)
     return spark.createDataFrame([(files, to, bool(sent))], "files bigint, recipients array<string>, sent boolean")
 
 

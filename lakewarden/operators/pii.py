@@ -71,7 +71,7 @@ def csv_cells(samples: DataFrame) -> DataFrame:
     d = d.select(
         *SAMPLE_KEY,
         split_fields(F.get(F.col("_lines"), 0)).alias("_header"),
-        F.transform(F.filter(F.slice("_lines", 1, 1_000_000), lambda _l, i: i > 0), split_fields).alias("_rows"),
+        F.transform(F.filter("_lines", lambda _l, i: i > 0), split_fields).alias("_rows"),
     )
     d = d.select(*SAMPLE_KEY, "_rows", F.posexplode("_header").alias("_pos", "_name"))
     ordinal = (F.col("_pos") + 1).cast("int")
@@ -160,15 +160,14 @@ def public_sensitive_files(profiles: DataFrame, containers: DataFrame) -> DataFr
     after a size check; each file's latest sample comes from a combinable
     ``max_by`` over scans.
     """
-    from lakewarden.operators.targets import broadcast_if_small
-
+    
     classes = classify_files(profiles)
     latest = classes.groupBy(*FILE_KEY).agg(F.max_by(F.struct("scan_id", "classification"), "scan_id").alias("_c"))
     latest = latest.select(*FILE_KEY, F.col("_c.scan_id").alias("scan_id"), F.col("_c.classification").alias("classification"))
     public = containers.where(F.col("public_access").isNotNull() & (trim_ws(F.col("public_access")) != "")).select(
         "account", "storage_type", "container", "public_access"
     ).dropDuplicates(["account", "storage_type", "container"])
-    d = latest.where(F.col("classification") != "Internal").join(broadcast_if_small(public), ["account", "storage_type", "container"])
+    d = latest.where(F.col("classification") != "Internal").join(public, ["account", "storage_type", "container"])
     return d.select("storage_type", "account", "container", "full_path", "public_access", "classification", F.col("scan_id").alias("latest_scan_id"))
 
 

@@ -32,12 +32,13 @@ COLUMN = T.StructType([
 
 
 def chosen_samples(samples: DataFrame) -> DataFrame:
-    """One sample per scan and file: greatest sampled_at, then the smallest bytes.
+    """One sample per scan and file: non-empty ones first, then greatest sampled_at, then the smallest bytes.
 
     Groups are (scan, file), so even a file sampled in every scan spreads
     over many small groups.
     """
-    w = Window.partitionBy(*SAMPLE_KEY).orderBy(F.col("sampled_at").desc(), F.col("sample").asc_nulls_last())
+    w = Window.partitionBy(*SAMPLE_KEY).orderBy(
+        F.coalesce(F.length("sample") > 0, F.lit(False)).desc(), F.col("sampled_at").desc(), F.col("sample").asc_nulls_last())
     picked = samples.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return picked.withColumn("format", format_of(last_segment(F.col("full_path"))))
 
@@ -46,16 +47,13 @@ def _nonempty(df: DataFrame) -> DataFrame:
     return df.where(F.col("sample").isNotNull() & (F.length("sample") > 0))
 
 
-def csv_profiles(chosen: DataFrame) -> DataFrame:
-    """Header names, up to two sample rows and voted types of each CSV sample."""
-    d = _nonempty(chosen.where(F.col("format") == "csv")).withColumn("_lines", text_lines(F.col("sample")))
-    d = d.withColumn("_header", F.when(F.size("_lines") > 0, split_fields(F.get(F.col("_lines"), 0))))
-    d = d.withColumn("_rows", F.transform(F.slice("_lines", 2, 2), split_fields))
+def _csv_columns(header, rows):
+    """Header names, trimmed sample values and voted types of a CSV sample's columns."""
 
     def column(name, i):
         ordinal = (i + 1).cast("int")
         values = F.transform(
-            F.filter(F.transform(F.col("_rows"), lambda r: F.try_element_at(r, ordinal)), lambda v: v.isNotNull()), trim_ws
+            F.filter(F.transform(rows, lambda r: F.try_element_at(r, ordinal)), lambda v: v.isNotNull()), trim_ws
         )
         clean = trim_ws(name)
         return bind(values, lambda vs: F.struct(
@@ -66,70 +64,40 @@ def csv_profiles(chosen: DataFrame) -> DataFrame:
             vs.alias("sample_values"),
         ))
 
-    cols = F.transform(F.coalesce(F.col("_header"), F.array().cast("array<string>")), column)
-    return d.select(
-        *SAMPLE_KEY, "format", "error", "sample",
-        cols.alias("columns"), F.lit(False).alias("failed_parse"),
-        F.lit(None).cast("bigint").alias("num_rows"), F.size("_rows").cast("int").alias("sample_rows"),
-        F.lit("table").alias("structure"), F.lit(None).cast("bigint").alias("num_items"),
-    )
+    return F.transform(header, column)
 
 
-def json_profiles(chosen: DataFrame) -> DataFrame:
-    """Top-level keys, type labels and nullability of each JSON sample."""
-    d = _nonempty(chosen.where(F.col("format") == "json"))
-    d = d.withColumn("_p", json_profile_udf(decode_utf8(F.col("sample"))))
-    cols = F.transform(
-        F.col("_p.columns"),
-        lambda c, i: F.struct(
-            (i + 1).cast("int").alias("ordinal"), c["name"].alias("name"), c["type"].alias("type"),
-            c["nullable"].alias("nullable"), c["sample_values"].alias("sample_values"),
-        ),
-    )
-    return d.select(
-        *SAMPLE_KEY, "format", "error", "sample", cols.alias("columns"),
-        (~F.coalesce(F.col("_p.ok"), F.lit(False))).alias("failed_parse"),
-        F.lit(None).cast("bigint").alias("num_rows"), F.lit(None).cast("int").alias("sample_rows"),
-        F.col("_p.structure").alias("structure"), F.col("_p.num_items").alias("num_items"),
-    )
-
-
-def parquet_profiles(chosen: DataFrame) -> DataFrame:
-    """Top-level fields and row count from each Parquet footer sample."""
-    d = chosen.where((F.col("format") == "parquet") & F.col("sample").isNotNull())
-    d = d.withColumn("_p", parquet_profile_udf(F.col("sample")))
-    cols = F.transform(
-        F.col("_p.columns"),
-        lambda c, i: F.struct(
-            (i + 1).cast("int").alias("ordinal"), c["name"].alias("name"), c["type"].alias("type"),
-            c["nullable"].alias("nullable"), F.lit(None).cast("array<string>").alias("sample_values"),
-        ),
-    )
-    return d.select(
-        *SAMPLE_KEY, "format", "error", "sample", cols.alias("columns"),
-        (~F.coalesce(F.col("_p.ok"), F.lit(False))).alias("failed_parse"),
-        F.col("_p.num_rows").alias("num_rows"), F.lit(None).cast("int").alias("sample_rows"),
-        F.lit("table").alias("structure"), F.lit(None).cast("bigint").alias("num_items"),
-    )
+def _document_columns(columns):
+    """Columns found by a document reader, numbered from 1, without sample values."""
+    return F.transform(columns, lambda c, i: F.struct(
+        (i + 1).cast("int").alias("ordinal"), c["name"].alias("name"), c["type"].alias("type"),
+        c["nullable"].alias("nullable"), F.lit(None).cast("array<string>").alias("sample_values"),
+    ))
 
 
 def profiled_samples(samples: DataFrame) -> DataFrame:
     """Every chosen sample with its format, ordered columns and a failure flag.
 
-    Other formats, null or empty samples get no columns; failures never stop
-    the job.
+    The samples are read and ordered once; each format's reader sees only its
+    own samples and gets nulls for the others.  Other formats, null or empty
+    samples get no columns; failures never stop the job.
     """
-    chosen = chosen_samples(samples)
-    parsed = csv_profiles(chosen).unionByName(json_profiles(chosen)).unionByName(parquet_profiles(chosen))
-    keyed = parsed.select(*SAMPLE_KEY, "columns", "failed_parse", "num_rows", "sample_rows", "structure", "num_items")
-    d = chosen.join(keyed, SAMPLE_KEY, "left")
-    failed = (
-        ~is_blank(F.col("error")) | F.col("sample").isNull() | F.coalesce(F.col("failed_parse"), F.lit(False))
-    )
+    full = F.length("sample") > 0
+    d = chosen_samples(samples)
+    d = d.withColumn("_lines", F.when((F.col("format") == "csv") & full, text_lines(F.col("sample"))))
+    d = d.withColumn("_header", F.when(F.size("_lines") > 0, split_fields(F.get(F.col("_lines"), 0))))
+    d = d.withColumn("_rows", F.transform(F.slice("_lines", 2, 2), split_fields))
+    d = d.withColumn("_json", json_profile_udf(F.when((F.col("format") == "json") & full, decode_utf8(F.col("sample")))))
+    d = d.withColumn("_parquet", parquet_profile_udf(F.when(F.col("format") == "parquet", F.col("sample"))))
+    columns = F.coalesce(
+        _csv_columns(F.col("_header"), F.col("_rows")), _document_columns(F.col("_json.columns")),
+        _document_columns(F.col("_parquet.columns")), F.array().cast(T.ArrayType(COLUMN)))
+    unreadable = ~F.coalesce(F.col("_json.ok"), F.col("_parquet.ok"), F.lit(True))
     return d.select(
-        *SAMPLE_KEY, "sampled_at", "format", "sample", "error",
-        F.coalesce(F.col("columns"), F.array().cast(T.ArrayType(COLUMN))).alias("columns"),
-        failed.alias("failed"), "num_rows", "sample_rows", "structure", "num_items",
+        *SAMPLE_KEY, "sampled_at", "format", "sample", "error", columns.alias("columns"),
+        (~is_blank(F.col("error")) | F.col("sample").isNull() | unreadable).alias("failed"),
+        F.col("_parquet.num_rows").alias("num_rows"),
+        F.when(F.col("_lines").isNotNull(), F.size("_rows")).cast("int").alias("sample_rows"),
     )
 
 
@@ -140,17 +108,17 @@ def profile_columns(profiles: DataFrame, formats: tuple[str, ...] | None = None)
 
 
 def profile_csv(samples: DataFrame) -> DataFrame:
-    cols = profile_columns(csv_profiles(chosen_samples(samples)))
+    cols = profile_columns(profiled_samples(samples), ("csv",))
     return cols.select(*SAMPLE_KEY, "ordinal", "name", "type", "sample_values", "sample_rows")
 
 
 def profile_json(samples: DataFrame) -> DataFrame:
-    cols = profile_columns(json_profiles(chosen_samples(samples)))
+    cols = profile_columns(profiled_samples(samples), ("json",))
     return cols.select(*SAMPLE_KEY, "ordinal", "name", "type", "nullable")
 
 
 def profile_parquet(samples: DataFrame) -> DataFrame:
-    cols = profile_columns(parquet_profiles(chosen_samples(samples)))
+    cols = profile_columns(profiled_samples(samples), ("parquet",))
     return cols.select(*SAMPLE_KEY, "ordinal", "name", "type", "nullable", "num_rows")
 
 
@@ -254,7 +222,8 @@ def duplicate_content_files(samples: DataFrame) -> DataFrame:
     SHA-256 of the bytes, not the bytes themselves, to keep the shuffle small.
     """
     d = samples.where(F.col("sample").isNotNull() & (F.length("sample") > 0))
-    per_scan = Window.partitionBy(*SAMPLE_KEY).orderBy(F.col("sampled_at").desc(), F.col("sample").asc())
+    per_scan = Window.partitionBy(*SAMPLE_KEY).orderBy(
+        F.coalesce(F.length("sample") > 0, F.lit(False)).desc(), F.col("sampled_at").desc(), F.col("sample").asc())
     d = d.withColumn("_rn", F.row_number().over(per_scan)).where(F.col("_rn") == 1)
     latest = d.groupBy(*FILE_KEY).agg(F.max_by(F.sha2("sample", 256), F.struct("scan_id", "sampled_at")).alias("_h"))
     groups = latest.groupBy("_h").agg(

@@ -63,7 +63,7 @@ WITH keys AS (
   JOIN first_scan fs USING (storage_type, account, container, full_path)
   JOIN scan_configs c ON c.config_id = u.config_id
 )
-SELECT ('0x' || substr(sha256(storage_type || chr(31) || account || chr(31) || container || chr(31) || full_path), 1, 15))::BIGINT AS id,
+SELECT (('0x' || substr(sha256(storage_type || chr(31) || account || chr(31) || container || chr(31) || full_path), 1, 16))::UBIGINT & 9223372036854775807)::BIGINT AS id,
        storage_type, account, container, full_path AS storage_path, file_name, file_size_bytes, file_last_modified, discovered_at,
        'pending' AS status, 'pending_review' AS approval_status, true AS is_visible, true AS is_active, environment,
        CASE WHEN trim(coalesce(cfg_env, '')) <> '' THEN cfg_env

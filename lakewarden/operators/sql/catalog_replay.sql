@@ -58,7 +58,7 @@ WITH keys AS (
   FROM o LEFT JOIN stored s USING (storage_type, account, container, full_path)
 )
 SELECT storage_type, account, container, full_path,
-       coalesce(any_value(sid), ('0x' || substr(sha256(storage_type || chr(31) || account || chr(31) || container || chr(31) || full_path), 1, 15))::BIGINT) AS id,
+       coalesce(any_value(sid), (('0x' || substr(sha256(storage_type || chr(31) || account || chr(31) || container || chr(31) || full_path), 1, 16))::UBIGINT & 9223372036854775807)::BIGINT) AS id,
        CASE WHEN any_value(sid) IS NOT NULL THEN any_value(s_disc) ELSE min(listed_at) FILTER (WHERE change = 'new') END AS discovered_at,
        arg_max(size, (listed_at, scan_id)) AS file_size_bytes,
        arg_max(last_modified, (listed_at, scan_id)) AS file_last_modified,

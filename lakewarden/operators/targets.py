@@ -1,8 +1,8 @@
 """Scan roots from settings, the root filter over the inventory, environment labels.
 
 Scan settings and the container list are small, fixed-size tables (one row
-per configured account or container), so they are broadcast after a size
-check; the listing side is never shuffled to meet them.
+per configured account or container); Spark knows their size and broadcasts
+them while they are small.
 """
 
 from __future__ import annotations
@@ -16,17 +16,9 @@ from lakewarden.functions.text import trim_ws
 from lakewarden.operators.inventory import file_inventory, file_rows
 from lakewarden.sources.tables import read_table
 
-# Settings tables above this many rows are joined without a broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 _ABFS = r"^[A-Za-z0-9+.-]+://([^@/]*)@([^/]*)(/.*)?$"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a side table only after counting it; larger tables are joined normally."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def _folder(c):
     """A folder setting trimmed of white space and trailing '/'; '' is the root."""
     return F.regexp_replace(trim_ws(F.coalesce(c, F.lit(""))), "/+$", "")
@@ -80,7 +72,7 @@ def _config_rules(configs: DataFrame) -> DataFrame:
 
 def passing_configs(keys: DataFrame, configs: DataFrame) -> DataFrame:
     """Pair each key row with every config whose root and extensions admit it."""
-    rules = broadcast_if_small(_config_rules(configs))
+    rules = _config_rules(configs)
     joined = keys.join(rules, ["account", "storage_type"])
     path = F.col("full_path")
     ok_container = F.col("rule_container").isNull() | (F.col("rule_container") == F.col("container"))
@@ -100,7 +92,7 @@ def infer_env_type(listings: DataFrame, configs: DataFrame) -> DataFrame:
     """Environment label of each passing per-scan file: configured value, else name rule."""
     passed = inventory_filter(listings, configs)
     inv = file_inventory(listings).select(*SAMPLE_KEY, "folder_path")
-    cfg = broadcast_if_small(configs.select("config_id", F.col("env_type").alias("_cfg_env")))
+    cfg = configs.select("config_id", F.col("env_type").alias("_cfg_env"))
     d = passed.join(inv, SAMPLE_KEY).join(cfg, "config_id")
     return d.select(
         *SAMPLE_KEY,
@@ -112,8 +104,7 @@ def scan_root_coverage(configs: DataFrame, containers: DataFrame, listings: Data
     """Distinct files found under every scan root, zero for empty roots."""
     roots = scan_targets(configs, containers)
     files = file_rows(listings).groupBy(*FILE_KEY).agg(F.max("listed_at").alias("_last"))
-    small_roots = broadcast_if_small(roots)
-    under = files.join(small_roots, ["storage_type", "account", "container"]).where(
+    under = files.join(roots, ["storage_type", "account", "container"]).where(
         (F.col("folder") == "") | F.col("full_path").startswith(F.concat(F.col("folder"), F.lit("/")))
     )
     keys = ["config_id", "storage_type", "account", "container", "folder"]

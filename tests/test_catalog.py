@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobs import table
+from lakewarden.functions.hashing import key_id
+from lakewarden.functions.jsondoc import json_ok
+from lakewarden.operators import browse
 from lakewarden.operators import catalog as cat
 from lakewarden.operators.browse import catalog_page, catalog_stats, readable_size
+from lakewarden.plans import discovery
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
 
@@ -94,7 +98,7 @@ def test_import_strips_credentials_and_flags_bad_json(spark):
     row["notification_recipients"] = '["a@x.org", " ", "b@x.org"]'
     c = table(spark, "data_discovery", [row])
     d = cat.catalog_import(c).first()
-    assert d["bad_json"] == ["approval_workflow", "file_metadata"] or d["bad_json"] == ["approval_workflow"]
+    assert d["bad_json"] == ["approval_workflow"]
     assert d["has_credentials"] and d["recipients"] == ["a@x.org", "b@x.org"] and d["history_count"] == 0
     scrubbed = cat.scrubbed_catalog(c).first()["storage_location"]
     assert "c2VjcmV0" not in scrubbed and json.loads(scrubbed)["container"]["name"] == "raw"
@@ -125,3 +129,68 @@ def test_pages_and_stats(spark):
 def test_readable_size(spark, size, text):
     df = spark.createDataFrame([(size,)], "s bigint")
     assert df.select(readable_size(F.col("s"))).first()[0] == text
+
+
+def test_json_text_must_end_with_its_document(spark):
+    texts = {'{"a":1}': True, '{"a":1,"a":2}': True, "[1,2]": True, "7": True, '{"a":1} x': False, '{"a":1}}': False,
+             "[1,2] x": False, "1] x": False, "1} x": False, '{"a":': False, "": False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", json_ok(F.col("t")).alias("ok")).collect()
+    assert {r["t"]: r["ok"] for r in rows} == texts
+
+
+def test_repeated_id_leaves_no_complete_snapshot(spark, tmp_path):
+    c = table(spark, "data_discovery", [stored(1, "a"), stored(1, "b")])
+    with pytest.raises(ValueError):
+        cat.write_snapshot(c, str(tmp_path / "snap"))
+    assert not (tmp_path / "snap" / "_SUCCESS").exists()
+
+
+def test_files_with_equal_hashes_get_distinct_ids(spark):
+    files = table(spark, "listings", [listing("a"), listing("b"), listing("c")]).select("storage_type", "account", "container", "full_path")
+
+    def clashing(*parts):
+        return F.lit(7).cast("bigint") if len(parts) == 4 else key_id(*parts)
+
+    for taken, sevens in (([(7,)], 0), ([(8,)], 1)):
+        known = spark.createDataFrame(taken, "id bigint")
+        ids = [{r["full_path"]: r["id"] for r in cat.with_new_ids(files, known, clashing).collect()} for _ in range(2)]
+        assert ids[0] == ids[1] and len(set(ids[0].values())) == 3 and list(ids[0].values()).count(7) == sevens
+
+
+def test_merged_files_carry_labels(spark):
+    lst = table(spark, "listings", [listing("logs/new.csv", folder="logs")])
+    merged = cat.catalog_merge(lst, table(spark, "scan_configs", CONFIG), table(spark, "data_discovery", []))
+    r = merged.first()
+    assert (r["environment"], r["data_source_type"], r["folder_path"]) == ("prod", "x", "logs")
+    assert r["env_type"] and len(r["file_hash"]) == 32
+
+
+def test_discovery_keeps_stored_metadata_and_settles(spark, tmp_path):
+    document = '{"technical_metadata":{"rows":3},"business_metadata":{"classification":{"data_classification":"Internal"}}}'
+    rows = [stored(1, "same.csv"), stored(2, "changed.csv")]
+    for r in rows:
+        r["storage_data_metadata"] = document
+    rows[0]["schema_json"] = json.dumps({"columns": [{"name": "id", "type": "int64", "nullable": True}]})
+    before = table(spark, "data_discovery", rows)
+    lst = table(spark, "listings", [listing("same.csv"), listing("changed.csv"), listing("new.csv")])
+    smp = table(spark, "file_samples", [sample("same.csv", b"id\n1\n"), sample("changed.csv", b"email\na@b.co\n")])
+    cfg = table(spark, "scan_configs", CONFIG)
+    after, _ = discovery.discover(lst, cfg, smp, before, str(tmp_path / "one"))
+    got = {r["file_name"]: r for r in after.select(*before.columns).collect()}
+    assert got["same.csv"] == before.where("id = 1").first()
+    kept = json.loads(got["changed.csv"]["storage_data_metadata"])
+    assert kept["technical_metadata"] == {"rows": 3}
+    assert kept["business_metadata"]["classification"]["data_classification"] != "Internal"
+    again, counts = discovery.discover(lst, cfg, smp, after.select(*before.columns), str(tmp_path / "two"))
+    assert again.count() == 3 and {r["change"] for r in counts.collect()} == {"unchanged"}
+
+
+def test_browse_page_without_rows_keeps_totals(spark):
+    rows = [stored(i, f"{i}.csv") for i in range(3)]
+    for r in rows:
+        r["environment"] = "Prod"
+    c = table(spark, "data_discovery", rows)
+    full = browse.catalog_browse(c, page=0, size=2, search=".CSV").collect()
+    assert [(r["id"], r["position"], r["total"], r["has_next"]) for r in full] == [(0, 1, 3, True), (1, 2, 3, True)]
+    empty = browse.catalog_browse(c, page=5, size=2).collect()
+    assert [(r["id"], r["total"], r["total_pages"], r["has_next"], r["has_prev"]) for r in empty] == [(None, 3, 2, False, True)]

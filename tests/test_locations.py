@@ -11,13 +11,14 @@ CASES = [
     ("https://acct.blob.core.windows.net/c", ("azure_blob", "acct", "c", "")),
     ("acct/c/a/b.csv", ("azure_blob", "acct", "c", "a/b.csv")),
     ("c/logs3.csv", ("azure_blob", "", "c", "logs3.csv")),
+    ("acct/c/", ("azure_blob", "acct", "c", "")),
     ("s3://b/x", ("aws_s3", None, "b", "x")),
     ("https://b.s3.eu-west-1.amazonaws.com/x", ("aws_s3", None, "b", "x")),
     ("gs://b/x", ("gcs", None, "b", "x")),
     ("https://storage.googleapis.com/b/x", ("gcs", None, "b", "x")),
     ("  \tgs://b  ", ("gcs", None, "b", "")),
 ]
-ERRORS = ["", "   ", "word", "abfs://missing-at/x", "hdfs://n/x", "https://example.org/data/x.csv", "abfss://@acct.dfs.core.windows.net/x"]
+ERRORS = ["", "acct//x", "   ", "word", "abfs://missing-at/x", "hdfs://n/x", "https://example.org/data/x.csv", "abfss://@acct.dfs.core.windows.net/x"]
 
 
 @pytest.fixture(scope="module")

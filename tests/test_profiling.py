@@ -6,9 +6,11 @@ import io
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from jobs import table
 from lakewarden.functions.profilers import profile_json_text, profile_parquet_tail
+from lakewarden.functions.csvtext import split_fields
 from lakewarden.operators import profiling
 
 T0 = dt.datetime(2024, 1, 1)
@@ -82,10 +84,10 @@ def test_json_documents():
         ("e", "array", False), ("o", "object", False),
     ]
     items = profile_json_text('[{"a":null},{"a":2,"b":3}]')
-    assert [(c["name"], c["type"], c["nullable"], c["sample_values"]) for c in items["columns"]] == [("a", "null", True, ["2"])]
-    assert items["num_items"] == 2
+    assert items["columns"] == [{"name": "a", "type": "null", "nullable": True}]
     scalars = profile_json_text("[1,2,3]")
-    assert [(c["name"], c["type"], c["nullable"], c["sample_values"]) for c in scalars["columns"]] == [("value", "int64", False, ["1", "2"])]
+    assert scalars["columns"] == [{"name": "value", "type": "int64", "nullable": False}]
+    assert profile_json_text("[null]")["columns"] == [{"name": "value", "type": "null", "nullable": False}]
     assert profile_json_text("[]")["columns"] == [] and profile_json_text("7")["columns"] == []
     assert profile_json_text('{"a":1}\n{"a":2}')["ok"] is False
     assert profile_json_text('{"a": [1, 2')["ok"] is False
@@ -126,3 +128,27 @@ def test_schema_hash_ignores_values(spark):
     c = samples(spark, [("x.csv", b"id,nom\n2,b\n", None)])
     h = [profiling.schema_fingerprints(profiling.profiled_samples(s)).first()["schema_hash"] for s in (a, b, c)]
     assert h[0] == h[1] != h[2] and len(h[0]) == 32
+
+
+def test_quoted_field_cut_short_stays_one_field(spark):
+    # A made-up line that ends inside a quoted field, as at the end of a sample.
+    line = spark.createDataFrame([('x,"say ""hi"", o',)], "line string")
+    assert line.select(split_fields("line").alias("f")).first()["f"] == ["x", 'say "hi", o']
+
+
+def test_later_failed_read_does_not_hide_a_sample(spark):
+    good, failed = samples(spark, [("a.csv", b"id\n1\n", None)]), samples(spark, [("a.csv", None, "timeout")])
+    later = failed.withColumn("sampled_at", F.expr("sampled_at + interval 1 hour"))
+    assert [r["name"] for r in profiling.profile_csv(good.union(later)).collect()] == ["id"]
+
+
+def test_column_reports(spark):
+    files = [("a.csv", b"id,name\n1,x\n", None), ("b.csv", b"id,name\n2,y\n", None), ("c.json", b'{"id": 1}', None)]
+    p = profiling.profiled_samples(samples(spark, files))
+    assert {r["name"]: (r["files"], r["samples"], r["formats"]) for r in profiling.column_name_index(p).collect()} == {
+        "id": (3, 3, ["csv", "json"]), "name": (2, 2, ["csv"])}
+    assert {tuple(r["layout"]): (r["files"], r["accounts"]) for r in profiling.schema_families(p).collect()} == {
+        ("id:int64", "name:string"): (2, 1), ("id:int64",): (1, 1)}
+    changed = samples(spark, [("a.csv", b"id,age\n1,2\n", None)]).withColumn("scan_id", F.col("scan_id") + 1)
+    drift = profiling.schema_drift(profiling.profiled_samples(samples(spark, files).union(changed))).collect()
+    assert [(r["full_path"], r["samples"], r["changes"]) for r in drift] == [("a.csv", 2, 1)]
