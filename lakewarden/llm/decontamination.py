@@ -197,7 +197,7 @@ def benchmark_matches(
 def without_benchmark_copies(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that hold no copy of a benchmark item."""
     found = benchmark_matches(docs, benchmark, id_col=id_col, text_col=text_col).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, docs[id_col].cast("bigint") == F.col("found"), "left_anti")
+    return docs.join(found, docs[id_col].cast("bigint") == found["found"], "left_anti")
 
 
 def benchmark_matches_job(spark: SparkSession, root: str) -> DataFrame:

@@ -125,9 +125,12 @@ def without_near_duplicates(
     chosen = kept_table(
         groups.where("doc_id <=> component_id and text_hash = keep_hash")
         .groupBy("component_id", "keep_hash").agg(F.count(F.lit(1)).alias("copies")), "representatives")
-    same = docs[id_col].cast("bigint").eqNullSafe(F.col("component_id")) & (F.xxhash64(docs[text_col]) == F.col("keep_hash"))
-    single = docs.join(chosen.where("copies = 1"), same, "left_semi")
-    repeated = docs.join(chosen.where("copies > 1"), same, "left_semi")
+
+    def only(rows: DataFrame) -> DataFrame:
+        same = docs[id_col].cast("bigint").eqNullSafe(rows["component_id"]) & (F.xxhash64(docs[text_col]) == rows["keep_hash"])
+        return docs.join(rows, same, "left_semi")
+
+    single, repeated = only(chosen.where("copies = 1")), only(chosen.where("copies > 1"))
     return single.union(repeated.dropDuplicates([id_col, text_col]))
 
 
