@@ -125,14 +125,14 @@ def train(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[int, np.
     if not len(used) or labels.min() == labels.max():
         rate = (labels.sum() + 0.5) / (len(labels) + 1)
         return ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(rate / (1 - rate))))
-    place = np.full(FEATURES, -1, np.int64)
-    place[used] = np.arange(len(used))
-
     def compact(all_rows: list[np.ndarray]) -> list[np.ndarray]:
         return [p[p >= 0] for p in (place[r] for r in all_rows)]
 
     toxic = np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y]), minlength=FEATURES)[used]
     scale = _evidence(toxic, seen[used] - toxic, labels.mean(), len(labels))
+    used, scale = used[scale > 0], scale[scale > 0]  # the others could never get a weight
+    place = np.full(FEATURES, -1, np.int64)
+    place[used] = np.arange(len(used))
     real = _Rows(compact(rows), scale)
     first = np.array([i for i, _ in pairs], np.int64)
     other = _Rows(compact([f for _, f in pairs]), scale)
