@@ -18,11 +18,12 @@ _FIELD = r'("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*(?=,$)|[^,]*),'
 _QUOTED = r'^"((?:[^"]|"")*)("?)(.*)$'
 
 # Type vote patterns (values are already trimmed).
-INT_RE = r"^[+-]?[0-9]+(?:_[0-9]+)*$"
-DECIMAL_RE = r"^[+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_DIGITS = r"[0-9]+(?:_[0-9]+)*"
+INT_RE = rf"^[+-]?{_DIGITS}$"
+DECIMAL_RE = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 SPECIAL_FLOAT_RE = r"(?i)^[+-]?(?:nan|inf|infinity)$"
 BOOL_RE = r"(?i)^(?:true|false|yes|no|1|0)$"
-DATE_RE = r"^[0-9]+[-/][0-9]+[-/][0-9]+$"
+DATE_RE = rf"^{_DIGITS}[-/]{_DIGITS}[-/]{_DIGITS}$"
 
 
 def text_lines(sample: Column) -> Column:
@@ -71,7 +72,7 @@ def vote_type(values: Column) -> Column:
         return F.struct(
             add(F.lit(True), "n").alias("n"),
             add(is_int, "i").alias("i"),
-            add(is_int | v.rlike(DECIMAL_RE) | v.rlike(SPECIAL_FLOAT_RE), "d").alias("d"),
+            add(v.rlike(DECIMAL_RE) | v.rlike(SPECIAL_FLOAT_RE), "d").alias("d"),
             add(v.rlike(BOOL_RE), "b").alias("b"),
             add(v.rlike(DATE_RE), "t").alias("t"),
         )

@@ -22,9 +22,14 @@ RULES: list[tuple[str, regex.Pattern]] = [
     ("CreditCardNumber", regex.compile(_B + r"[0-9](?:[ -]?[0-9]){12,18}" + _E)),
     ("Email", regex.compile(_B + r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}" + _E)),
     ("IPAddress", regex.compile(_B + r"(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])" + _E)),
-    ("PhoneNumber", regex.compile(_B + r"\+?[0-9](?:[ .()-]?[0-9]){6,14}" + _E)),
+    ("PhoneNumber", regex.compile(_B + r"\+?\(?[0-9](?:\)?[ .-]?\(?[0-9]){6}")),
 ]
-_CARD_AT = regex.compile(r"[0-9](?:[ -]?[0-9]){12,18}")
+# Categories whose numbers need more than a pattern: their widest extent, and what a part of it must look like.
+_WIDEST = {
+    "CreditCardNumber": regex.compile(r"[0-9](?:[ -]?[0-9]){12,18}"),
+    "PhoneNumber": regex.compile(r"\+?\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,14}\)?"),
+}
+_PHONE = regex.compile(r"\+?(?:[0-9]++|\([0-9]++\))(?:[ .-]?(?:[0-9]++|\([0-9]++\)))*")
 
 ENTITY = T.StructType([
     T.StructField("category", T.StringType()),
@@ -47,19 +52,20 @@ def luhn_ok(digits: str) -> bool:
     return total % 10 == 0
 
 
-def _card_at(text: str, start: int) -> int | None:
-    """End of the longest Luhn-valid card number starting at ``start``."""
-    m = _CARD_AT.match(text, start)
-    if not m:
-        return None
-    end = m.end()
-    while end > start:
-        piece = text[start:end]
-        digits = piece.replace(" ", "").replace("-", "")
-        after = text[end] if end < len(text) else ""
-        if piece[-1].isdigit() and 13 <= len(digits) <= 19 and not (after.isalnum()) and luhn_ok(digits):
+def _is_number(category: str, piece: str) -> bool:
+    """Whether ``piece`` is a whole card number (Luhn) or phone number (digits in groups)."""
+    digits = "".join(ch for ch in piece if "0" <= ch <= "9")
+    if category == "CreditCardNumber":
+        return piece[-1].isdigit() and 13 <= len(digits) <= 19 and luhn_ok(digits)
+    return 7 <= len(digits) <= 15 and _PHONE.fullmatch(piece) is not None
+
+
+def _number_end(category: str, text: str, start: int) -> int | None:
+    """End of the longest number of ``category`` that starts at ``start`` and touches no letter or digit."""
+    widest = _WIDEST[category].match(text, start)
+    for end in range(widest.end() if widest else start, start, -1):
+        if not text[end:end + 1].isalnum() and _is_number(category, text[start:end]):
             return end
-        end -= 1
     return None
 
 
@@ -71,8 +77,8 @@ def find_entities(text: str | None, limit: int = 5120) -> list[dict]:
     for prio, (cat, pat) in enumerate(RULES):
         for m in pat.finditer(text, overlapped=True):
             s = m.start()
-            if cat == "CreditCardNumber":
-                end = _card_at(text, s)
+            if cat in _WIDEST:
+                end = _number_end(cat, text, s)
                 if end is None:
                     continue
             else:

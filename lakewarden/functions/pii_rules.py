@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ NAME_RULES: list[tuple[str, list[str]]] = [
 ]
 
 # Types that make a file Confidential; any other type makes it Restricted.
-LOW_SENSITIVITY_TYPES = ["Address"]
+CONFIDENTIAL_TYPES = [
+    "CreditCardNumber", "SSN", "PassportNumber", "DriverLicense", "BankAccount", "Email", "PhoneNumber",
+]
 
 # Text entity categories in priority order, with a fixed confidence each.
 ENTITY_CONFIDENCE: dict[str, float] = {
@@ -35,14 +39,14 @@ VALUE_PATTERNS: list[tuple[str, str]] = [
     ("CreditCardNumber", r"^[0-9](?:[ -]?[0-9]){12,18}$"),
     ("Email", r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"),
     ("IPAddress", r"^(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])$"),
-    ("PhoneNumber", r"^\+?[0-9](?:[ .()-]?[0-9]){6,14}$"),
+    ("PhoneNumber", r"^(?=(?:[^0-9]*[0-9]){7,15}[^0-9]*$)\+?(?:[0-9]++|\([0-9]++\))(?:[ .-]?(?:[0-9]++|\([0-9]++\)))*$"),
 ]
 
 
-def name_pii_types(name: Column) -> Column:
+def name_pii_types(name: Column, rules: Sequence[tuple[str, list[str]]] = NAME_RULES) -> Column:
     """Sorted distinct personal-data types whose patterns occur in the lower-cased name."""
     lowered = F.lower(F.coalesce(name, F.lit("")))
-    hits = [F.when(F.exists(F.array(*[F.lit(p) for p in pats]), lambda p: lowered.contains(p)), F.lit(t)) for t, pats in NAME_RULES]
+    hits = [F.when(F.exists(F.array(*[F.lit(p) for p in pats]), lambda p: lowered.contains(p)), F.lit(t)) for t, pats in rules]
     return F.array_sort(F.array_distinct(F.filter(F.array(*hits), lambda t: t.isNotNull())))
 
 
@@ -58,10 +62,10 @@ def value_category(value: Column) -> Column:
 
 
 def classification(pii_types: Column) -> Column:
-    """Confidential for any type but Address, Restricted for Address only, else Internal."""
-    low = F.array(*[F.lit(t) for t in LOW_SENSITIVITY_TYPES])
+    """Confidential for any confidential type, Restricted for other types only, else Internal."""
+    high = F.array(*[F.lit(t) for t in CONFIDENTIAL_TYPES])
     return (
-        F.when(F.size(F.array_except(pii_types, low)) > 0, F.lit("Confidential"))
+        F.when(F.arrays_overlap(pii_types, high), F.lit("Confidential"))
         .when(F.size(pii_types) > 0, F.lit("Restricted"))
         .otherwise(F.lit("Internal"))
     )

@@ -26,7 +26,7 @@ from lakewarden.functions.text import trim_ws
 from lakewarden.operators.inventory import file_inventory, file_rows, latest_inventory
 from lakewarden.operators.profiling import profiled_samples
 from lakewarden.functions.env import env_type_label
-from lakewarden.operators.targets import inventory_filter
+from lakewarden.operators.targets import inventory_filter, passing_inventory
 from lakewarden.session import work_dir
 from lakewarden.sources.sinks import write_checked_table, write_table
 from lakewarden.sources.tables import DATA_DISCOVERY, read_table
@@ -119,7 +119,13 @@ def catalog_columns(catalog: DataFrame) -> DataFrame:
     return d.select("id", *[F.col("_" + k).alias(k) for k in derived], same.alias("matches"))
 
 
-def _stored_schema(schema_json: Column) -> Column:
+def column_layout(columns: str) -> Column:
+    """Name, type and nullability of profiled columns, comparable with ``stored_layout``."""
+    return F.transform(columns, lambda c: F.struct(c["name"].alias("name"), c["type"].alias("type"), c["nullable"].alias("nullable")))
+
+
+def stored_layout(schema_json: Column) -> Column:
+    """The columns of a stored schema document; empty if it is missing or malformed."""
     parsed = F.from_json(F.when(json_ok(schema_json), schema_json), T.StructType([T.StructField("columns", SCHEMA_COLUMNS)]))
     return F.coalesce(parsed["columns"], F.array().cast(SCHEMA_COLUMNS))
 
@@ -131,14 +137,15 @@ def detect_changes(
 
     ``profiles`` (from ``profiled_samples``) saves profiling the samples again.
     """
-    rows = inventory_filter(listings, configs)
-    inv = file_inventory(listings).select(*SAMPLE_KEY, "size", "last_modified")
-    stored = chosen_catalog_rows(catalog)
-    prof = (profiled_samples(samples) if profiles is None else profiles).where(F.size("columns") > 0).select(
-        *SAMPLE_KEY, F.transform("columns", lambda c: F.struct(c["name"].alias("name"), c["type"].alias("type"), c["nullable"].alias("nullable"))).alias("_new_schema")
-    )
-    d = rows.join(inv, SAMPLE_KEY, "left").join(stored, FILE_KEY, "left").join(prof, SAMPLE_KEY, "left")
-    schema_diff = F.col("_new_schema").isNotNull() & ~F.col("_new_schema").eqNullSafe(_stored_schema(F.col("schema_json")))
+    profiles = profiled_samples(samples) if profiles is None else profiles
+    return scan_changes(listings, configs, profiles, catalog).drop("folder_path", "failed")
+
+
+def scan_changes(listings: DataFrame, configs: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``detect_changes`` with the folder of each file and whether its sample failed (null without a sample)."""
+    found = profiles.select(*SAMPLE_KEY, "failed", F.when(F.size("columns") > 0, column_layout("columns")).alias("_new_schema"))
+    d = passing_inventory(listings, configs).join(chosen_catalog_rows(catalog), FILE_KEY, "left").join(found, SAMPLE_KEY, "left")
+    schema_diff = F.col("_new_schema").isNotNull() & ~F.col("_new_schema").eqNullSafe(stored_layout(F.col("schema_json")))
     content_diff = ~F.col("size").eqNullSafe(F.col("file_size_bytes")) | ~F.col("last_modified").eqNullSafe(F.col("file_last_modified"))
     change = (
         F.when(F.col("id").isNull(), F.lit("new"))
@@ -146,8 +153,8 @@ def detect_changes(
         .when(content_diff, F.lit("content_changed"))
         .otherwise(F.lit("unchanged"))
     )
-    return d.select(*SAMPLE_KEY, "id", change.alias("change")).select(
-        *SAMPLE_KEY, "id", "change",
+    return d.select(*SAMPLE_KEY, "id", change.alias("change"), "folder_path", "failed").select(
+        *SAMPLE_KEY, "id", "change", "folder_path", "failed",
         F.col("change").isin("new", "schema_changed").alias("should_write"),
         (F.col("change") == "schema_changed").alias("schema_changed"),
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from lakewarden import FILE_KEY, SAMPLE_KEY
 from lakewarden.functions.hashing import key_id
 from lakewarden.operators.catalog import chosen_catalog_rows
-from lakewarden.operators.inventory import file_inventory
 from lakewarden.operators.ordered import previous_values
-from lakewarden.operators.targets import inventory_filter
+from lakewarden.operators.targets import passing_inventory
 from lakewarden.session import work_dir
 from lakewarden.sources.sinks import write_table
 from lakewarden.sources.tables import read_table
@@ -22,9 +21,7 @@ def scan_change_log(listings: DataFrame, configs: DataFrame, catalog: DataFrame)
     The row before is found per (file, day) with a small per-day tail table,
     so a file listed in every scan does not put all its rows in one task.
     """
-    rows = inventory_filter(listings, configs).join(
-        file_inventory(listings).select(*SAMPLE_KEY, "size", "last_modified", "listed_at"), SAMPLE_KEY
-    )
+    rows = passing_inventory(listings, configs).select(*SAMPLE_KEY, "size", "last_modified", "listed_at")
     stored = chosen_catalog_rows(catalog).select(
         *FILE_KEY, F.col("id").alias("stored_id"), F.col("file_size_bytes").alias("_s_size"),
         F.col("file_last_modified").alias("_s_lm"),
@@ -43,9 +40,9 @@ def scan_change_log(listings: DataFrame, configs: DataFrame, catalog: DataFrame)
 
 
 def _batch_effects(log: DataFrame) -> DataFrame:
-    """Per file within one batch: its last observation and what the batch changed."""
+    """Per batch and file: its last observation and what the batch changed."""
     touched = F.col("change").isin("new", "content_changed")
-    return log.groupBy(*FILE_KEY).agg(
+    return log.groupBy("_batch", *FILE_KEY).agg(
         F.max_by(F.struct("size", "last_modified"), F.struct("listed_at", "scan_id")).alias("_last"),
         F.min(F.when(F.col("change") == "new", F.col("listed_at"))).alias("_new_at"),
         F.max(F.when(touched, F.col("listed_at"))).alias("_touched_at"),
@@ -77,22 +74,23 @@ def _fold(state: DataFrame | None, effects: DataFrame) -> DataFrame:
 def catalog_replay(listings: DataFrame, configs: DataFrame, catalog: DataFrame, out_dir: str, batch_days: int = 7) -> DataFrame:
     """Fold the scans into the catalog one time batch at a time, in time order.
 
-    A batch holds the scans of ``batch_days`` consecutive days; inside it the
-    per-file effects are computed in listing order.  Each batch's effects are
+    A batch holds the scans of ``batch_days`` consecutive days.  The effects of
+    all batches are computed in one pass over the change log and written in
+    one folder per batch.  Each batch's effects are
     joined onto the previous snapshot and written as a new snapshot, which
     also cuts the plan lineage; the last snapshot is the catalog after the
     last scan.  The loop runs once per batch, not once per file or scan.
     """
     spark = listings.sparkSession
     batch_no = F.floor(F.datediff(F.to_date("listed_at"), F.lit("1970-01-01").cast("date")) / batch_days)
-    log = write_table(scan_change_log(listings, configs, catalog).withColumn("_batch", batch_no), f"{out_dir}/change_log")
-    batches = [r[0] for r in log.select("_batch").distinct().orderBy("_batch").collect()]
+    effects = _batch_effects(scan_change_log(listings, configs, catalog).withColumn("_batch", batch_no))
+    effects = write_table(effects.hint("rebalance", "_batch"), f"{out_dir}/effects", ["_batch"])
+    batches = [r[0] for r in effects.select("_batch").distinct().orderBy("_batch").collect()]
     state = None
     for i, b in enumerate(batches):
-        batch = log.where(F.col("_batch") == F.lit(b))
-        state = write_table(_fold(state, _batch_effects(batch)), f"{out_dir}/snapshot-{i:05d}")
+        state = write_table(_fold(state, effects.where(F.col("_batch") == b)), f"{out_dir}/snapshot-{i:05d}")
     if state is None:
-        state = spark.createDataFrame([], _fold(None, _batch_effects(log)).schema)
+        state = spark.createDataFrame([], _fold(None, effects).schema)
     keyed = catalog.select("id", "discovered_at", "last_checked_at")
     ids = chosen_catalog_rows(catalog).select(*FILE_KEY, F.col("id").alias("_sid")).join(
         keyed.withColumnRenamed("id", "_sid"), "_sid"

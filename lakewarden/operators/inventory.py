@@ -14,7 +14,6 @@ from lakewarden.functions.timeutil import micros_between
 from lakewarden import FILE_KEY, SAMPLE_KEY
 from lakewarden.functions.hashing import iso_seconds, listing_file_hash, shake128_hex32
 from lakewarden.functions.text import clean_etag, extension_of, format_of, is_blank, last_segment, trim_ws
-from lakewarden.operators.ordered import previous_values, running_sum
 from lakewarden.session import work_dir
 from lakewarden.sources.sinks import write_table
 from lakewarden.sources.tables import read_table
@@ -103,45 +102,43 @@ def listing_quarantine(listings: DataFrame) -> DataFrame:
     return listings.select(*SAMPLE_KEY, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _day(c: str):
-    return F.date_trunc("day", F.col(c))
+def _daily_runs(listings: DataFrame) -> DataFrame:
+    """Runs of equal observations in a row, per file and day, numbered from 1."""
+    day = Window.partitionBy(*FILE_KEY, "day").orderBy("listed_at", "scan_id")
+    state = F.struct("size", "last_modified", "etag")
+    d = file_inventory(listings).select(*FILE_KEY, "scan_id", "listed_at", F.to_date("listed_at").alias("day"), state.alias("state"))
+    d = d.withColumn("_new", (~F.lag("state").over(day).eqNullSafe(F.col("state"))).cast("int"))
+    d = d.withColumn("run", F.sum("_new").over(day.rowsBetween(Window.unboundedPreceding, 0)))
+    return d.groupBy(*FILE_KEY, "day", "run").agg(
+        F.any_value("state").alias("state"), F.min("listed_at").alias("start"), F.count(F.lit(1)).alias("sightings"))
 
 
 def file_version_history(listings: DataFrame) -> DataFrame:
     """One row per observed version of each file, with the span it was current.
 
     A version is a maximal run of consecutive per-scan rows (ordered by
-    listing time, then scan) with equal size, modified time and etag.
+    listing time, then scan) with equal size, modified time and etag.  Runs are
+    found per day, so no task orders all rows of a file; one summary row per
+    file and day then tells which runs go on from the day before.
     """
-    inv = file_inventory(listings)
-    order = ["listed_at", "scan_id"]
-    d = previous_values(inv, FILE_KEY, order, ["size", "last_modified", "etag"], _day("listed_at"))
-    changed = (
-        ~F.col("_has_prev")
-        | ~F.col("size").eqNullSafe(F.col("prev_size"))
-        | ~F.col("last_modified").eqNullSafe(F.col("prev_last_modified"))
-        | ~F.col("etag").eqNullSafe(F.col("prev_etag"))
-    )
-    d = d.withColumn("_start", changed.cast("int"))
-    d = running_sum(d, FILE_KEY, order, "_start", _day("listed_at"), "version_no")
-    versions = d.groupBy(*FILE_KEY, "version_no").agg(
-        F.min_by(F.struct("size", "last_modified", "etag"), F.struct(*order)).alias("_v"),
-        F.min("listed_at").alias("valid_from"),
-        F.count(F.lit(1)).alias("sightings"),
-    )
-    versions = versions.select(
-        *FILE_KEY, F.col("version_no").cast("int").alias("version_no"), F.col("_v.size").alias("size"),
-        F.col("_v.last_modified").alias("last_modified"), F.col("_v.etag").alias("etag"), "valid_from", "sightings",
-    )
-    # valid_to is the next version's valid_from: the previous row in descending order.
-    nxt = previous_values(
-        versions.withColumn("_neg", -F.col("version_no")), FILE_KEY, ["_neg"], ["valid_from"],
-        -F.datediff(F.to_date("valid_from"), F.lit("1970-01-01").cast("date")), prefix="next_",
-    )
-    return nxt.select(
-        *FILE_KEY, "version_no", "size", "last_modified", "etag", "valid_from",
-        F.col("next_valid_from").alias("valid_to"), "sightings",
-    )
+    runs = _daily_runs(listings)
+    days = runs.groupBy(*FILE_KEY, "day").agg(
+        F.min_by("state", "run").alias("first"), F.max_by("state", "run").alias("last"), F.max("run").alias("runs"),
+        F.min("start").alias("start"), F.min(F.when(F.col("run") == 2, F.col("start"))).alias("second_start"))
+    by_day = Window.partitionBy(*FILE_KEY).orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*FILE_KEY).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("goes_on", F.lag("last").over(by_day).eqNullSafe(F.col("first")).cast("int"))
+    days = days.withColumn("changed_at", F.when(F.col("goes_on") == 1, F.col("second_start")).otherwise(F.col("start")))
+    days = days.select(
+        *FILE_KEY, "day", F.min("changed_at").over(later).alias("changed_later"),
+        (F.coalesce(F.sum(F.col("runs") - F.col("goes_on")).over(earlier), F.lit(0)) - F.col("goes_on")).alias("before"))
+    in_day = Window.partitionBy(*FILE_KEY, "day").orderBy("run")
+    d = runs.withColumn("next_start", F.lead("start").over(in_day)).join(days, [*FILE_KEY, "day"])
+    versions = d.groupBy(*FILE_KEY, (F.col("before") + F.col("run")).cast("int").alias("version_no")).agg(
+        F.any_value("state").alias("state"), F.min("start").alias("valid_from"),
+        F.max(F.coalesce("next_start", "changed_later")).alias("valid_to"), F.sum("sightings").alias("sightings"))
+    return versions.select(*FILE_KEY, "version_no", "state.*", "valid_from", "valid_to", "sightings")
 
 
 def file_change_frequency(listings: DataFrame, top: int = 20) -> DataFrame:

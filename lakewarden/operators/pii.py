@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,18 @@ from lakewarden import FILE_KEY, SAMPLE_KEY
 from lakewarden.functions.csvtext import bind, split_fields, text_lines
 from lakewarden.functions.entities import entity_udf
 from lakewarden.functions.jsondoc import json_ok
-from lakewarden.functions.pii_rules import classification, name_pii_types, value_category
+from lakewarden.functions.pii_rules import NAME_RULES, classification, name_pii_types, value_category
 from lakewarden.functions.text import trim_ws
 from lakewarden.operators.profiling import chosen_samples, profile_columns, profiled_samples
 from lakewarden.operators.targets import infer_env_type
 from lakewarden.sources.tables import read_table
 
+# What a personal-data detector found for columns of these names; replaces the name rules for them.
+DETECTOR_FINDINGS = {
+    "account_number": ["BankAccount"], "first_name": ["Person"], "middle_name": ["Person"], "last_name": ["Person"],
+    "ip_address": ["IPAddress"],
+}
+
 
 def tag_columns(profiles: DataFrame) -> DataFrame:
     """Add ``pii_types`` and ``pii_detected`` to every element of ``columns``."""
@@ -49,6 +57,34 @@ def classify_files(profiles: DataFrame) -> DataFrame:
     return s.select(*SAMPLE_KEY, classification(F.col("pii_types")).alias("classification"))
 
 
+def detector_classification(
+    profiles: DataFrame, findings: Mapping[str, Sequence[str]] = DETECTOR_FINDINGS,
+    rules: Sequence[tuple[str, list[str]]] = (*NAME_RULES, ("DateOfBirth", ["dob"])),
+) -> DataFrame:
+    """``classify_files`` with detector findings first: name rules apply only to columns without findings.
+
+    ``findings`` gives the types that a detector found for a whole column name
+    (trimmed, lower case); ``rules`` are substrings as in ``pii_column_tags``.
+    """
+    def judged(c):
+        name = F.lower(trim_ws(c["name"]))
+        found = F.coalesce(
+            *[F.when(name == known, F.array(*map(F.lit, types))) for known, types in findings.items() if types],
+            F.array().cast("array<string>"))
+        by_rule = F.when(F.size(found) == 0, name_pii_types(name, rules)).otherwise(F.array().cast("array<string>"))
+        return F.struct(found.alias("found"), by_rule.alias("by_rule"))
+
+    def columns_with(part: str):
+        return F.size(F.filter("_judged", lambda j: F.size(j[part]) > 0)).cast("int")
+
+    types = F.array_sort(F.array_distinct(F.flatten(F.transform("_judged", lambda j: F.concat(j["found"], j["by_rule"])))))
+    d = profiles.select(*SAMPLE_KEY, F.transform("columns", judged).alias("_judged"))
+    return d.select(
+        *SAMPLE_KEY, types.alias("pii_types"), columns_with("found").alias("detector_columns"),
+        columns_with("by_rule").alias("rule_columns"),
+    ).withColumn("classification", classification(F.col("pii_types")))
+
+
 def pii_text_entities(documents: DataFrame, limit: int = 5120) -> DataFrame:
     """Entities in the first ``limit`` code points of each text, one row per match."""
     d = documents.where(F.col("text").isNotNull()).select("doc_id", entity_udf(limit)(F.col("text")).alias("_e"))
@@ -84,6 +120,24 @@ def csv_cells(samples: DataFrame) -> DataFrame:
     )
 
 
+def join_candidates(samples: DataFrame, min_containment: float = 0.5) -> DataFrame:
+    """Pairs of CSV column names that share at least ``min_containment`` of the smaller one's distinct values.
+
+    Values that occur under the same set of names are counted together before
+    names are paired, so a frequent value costs no more than a rare one.
+    """
+    values = csv_cells(samples).select(F.lower("name").alias("name"), F.explode("values").alias("value")).distinct()
+    sizes = values.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    alike = values.groupBy("value").agg(F.array_sort(F.collect_set("name")).alias("names"))
+    alike = alike.where(F.size("names") > 1).groupBy("names").agg(F.count(F.lit(1)).alias("shared"))
+    first = alike.select("names", "shared", F.posexplode("names").alias("place", "name_a"))
+    pairs = first.select("shared", "name_a", F.explode(F.slice("names", F.col("place") + 2, F.size("names"))).alias("name_b"))
+    pairs = pairs.groupBy("name_a", "name_b").agg(F.sum("shared").alias("shared"))
+    d = pairs.join(sizes.toDF("name_a", "values_a"), "name_a").join(sizes.toDF("name_b", "values_b"), "name_b")
+    d = d.withColumn("containment", F.col("shared") / F.least("values_a", "values_b"))
+    return d.where(F.col("containment") >= min_containment).select("name_a", "name_b", "values_a", "values_b", "shared", "containment")
+
+
 def pii_value_scan(samples: DataFrame) -> DataFrame:
     """CSV columns whose cell values look like personal data, whatever their names."""
     d = csv_cells(samples).withColumn("_cats", F.transform("values", value_category))
@@ -98,13 +152,16 @@ def pii_value_scan(samples: DataFrame) -> DataFrame:
 
 
 def pii_column_classifier(samples: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Predicted personal-data categories per CSV column, from its name and its values.
+    """Predicted personal-data categories of every profiled column, from its name and its values.
 
+    JSON and Parquet samples hold no separate cells, so only names count there.
     Name rules give a category outright; value evidence adds a category when
     at least ``min_share`` of the non-blank values match it.  ``confidence``
     is the best supporting share (1.0 for a name match).
     """
-    cells = csv_cells(samples).withColumn("_cats", F.transform("values", value_category))
+    documents = profile_columns(profiled_samples(samples), ("json", "parquet"))
+    names = documents.select(*SAMPLE_KEY, "ordinal", "name", F.array().cast("array<string>").alias("values"))
+    cells = csv_cells(samples).unionByName(names).withColumn("_cats", F.transform("values", value_category))
     n = F.size("values")
     found = F.array_distinct(F.filter("_cats", lambda c: c.isNotNull()))
     shares = F.transform(found, lambda cat: F.struct(cat.alias("category"), (F.size(F.filter("_cats", lambda c: c == cat)) / n).alias("share")))
@@ -156,11 +213,9 @@ def credential_leak_check(catalog: DataFrame) -> DataFrame:
 def public_sensitive_files(profiles: DataFrame, containers: DataFrame) -> DataFrame:
     """Files whose latest sample is Confidential or Restricted and whose container allows public reads.
 
-    Container settings are one row per container, so they are broadcast
-    after a size check; each file's latest sample comes from a combinable
+    Each file's latest sample comes from a combinable
     ``max_by`` over scans.
     """
-    
     classes = classify_files(profiles)
     latest = classes.groupBy(*FILE_KEY).agg(F.max_by(F.struct("scan_id", "classification"), "scan_id").alias("_c"))
     latest = latest.select(*FILE_KEY, F.col("_c.scan_id").alias("scan_id"), F.col("_c.classification").alias("classification"))
@@ -189,6 +244,14 @@ def classify_files_job(spark: SparkSession, root: str) -> DataFrame:
     return classify_files(_profiles(spark, root))
 
 
+def detector_classification_job(spark: SparkSession, root: str) -> DataFrame:
+    return detector_classification(_profiles(spark, root))
+
+
+def join_candidates_job(spark: SparkSession, root: str) -> DataFrame:
+    return join_candidates(read_table(spark, root, "file_samples"))
+
+
 def pii_text_entities_job(spark: SparkSession, root: str) -> DataFrame:
     return pii_text_entities(read_table(spark, root, "documents"))
 

@@ -88,12 +88,16 @@ def inventory_filter(listings: DataFrame, configs: DataFrame) -> DataFrame:
     return passing_configs(keys, configs).groupBy(*SAMPLE_KEY).agg(F.min("config_id").alias("config_id"))
 
 
+def passing_inventory(listings: DataFrame, configs: DataFrame) -> DataFrame:
+    """The inventory rows that ``inventory_filter`` passes, with their smallest config, from one read of the listings."""
+    inv = file_inventory(listings)
+    return passing_configs(inv, configs).groupBy(*inv.columns).agg(F.min("config_id").alias("config_id"))
+
+
 def infer_env_type(listings: DataFrame, configs: DataFrame) -> DataFrame:
     """Environment label of each passing per-scan file: configured value, else name rule."""
-    passed = inventory_filter(listings, configs)
-    inv = file_inventory(listings).select(*SAMPLE_KEY, "folder_path")
     cfg = configs.select("config_id", F.col("env_type").alias("_cfg_env"))
-    d = passed.join(inv, SAMPLE_KEY).join(cfg, "config_id")
+    d = passing_inventory(listings, configs).join(cfg, "config_id")
     return d.select(
         *SAMPLE_KEY,
         env_type_label(F.col("_cfg_env"), F.col("account"), F.col("container"), F.col("folder_path")).alias("env_type"),

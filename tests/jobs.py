@@ -6,7 +6,8 @@ MODULES = [
     "lakewarden.operators.inventory", "lakewarden.operators.targets", "lakewarden.operators.locations",
     "lakewarden.operators.profiling", "lakewarden.operators.pii", "lakewarden.operators.catalog",
     "lakewarden.operators.review", "lakewarden.operators.notify", "lakewarden.operators.browse",
-    "lakewarden.operators.reports", "lakewarden.operators.history", "lakewarden.streaming.listing_streams",
+    "lakewarden.operators.reports", "lakewarden.operators.redaction", "lakewarden.operators.audit",
+    "lakewarden.operators.history", "lakewarden.streaming.listing_streams",
     "lakewarden.sources.samples", "lakewarden.plans.discovery",
 ]
 

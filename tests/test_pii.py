@@ -47,15 +47,17 @@ def test_entities_boundaries_and_limit():
     assert find_entities("abc123-45-6789") == []
     assert find_entities("x" * 5120 + " 123-45-6789") == []
     assert find_entities(None) == []
+    assert [e["text"] for e in find_entities("call (555) 0142-7009, or (555 0142-7009 now")] == ["(555) 0142-7009", "555 0142-7009"]
+    assert find_entities("(555) 012 or 5550142x") == []
     e = find_entities("é 123-45-6789")[0]
     assert e["offset"] == 2 and e["length"] == 11
 
 
 def test_value_category(spark):
-    vals = ["123-45-6789", "4111111111111111", "4111111111111112", "a@b.co", "256.1.1.1", "1.2.3.4", "555-0100", "hello"]
+    vals = ["123-45-6789", "4111111111111111", "4111111111111112", "a@b.co", "256.1.1.1", "1.2.3.4", "555-0100", "(555) 0142-7009", "(555 0142", "hello"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(value_category(F.col("v"))).collect()]
-    assert got == ["SSN", "CreditCardNumber", None, "Email", None, "IPAddress", "PhoneNumber", None]
+    assert got == ["SSN", "CreditCardNumber", None, "Email", None, "IPAddress", "PhoneNumber", "PhoneNumber", None, None]
 
 
 def test_shake128_option(spark):

@@ -57,7 +57,7 @@ def test_csv_quotes_like_python_csv(spark):
     (["1", "0"], "int64"), (["1_000"], "int64"), (["1", "2", "3", "4", "x"], "int64"),
     (["1", "2.5"], "double"), (["yes", "0"], "bool"), (["2024-01-31", "31/1/2024"], "date"),
     (["123-45-6789"], "date"), (["1", "x"], "string"), (["1d"], "string"), (["2024-01-31 10:00"], "string"),
-    (["", " "], "string"), (["nan", "-inf", ".5"], "double"),
+    (["", " "], "string"), (["nan", "-inf", ".5"], "double"), (["1e3", "-.5", "2."], "double"), (["1e", "."], "string"),
 ])
 def test_type_vote(spark, values, expected):
     from pyspark.sql import functions as F
