@@ -70,20 +70,24 @@ def catalog_lookup(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def stored_recipients(document: Column) -> Column:
+    """The recipients of a stored list without blank ones; empty if it is missing or malformed."""
+    parsed = F.from_json(F.when(json_ok(document), document), "array<string>")
+    return F.filter(F.coalesce(parsed, F.array().cast("array<string>")), lambda r: r.isNotNull() & (trim_ws(r) != ""))
+
+
 def catalog_import(catalog: DataFrame) -> DataFrame:
     """Decode the export: normalised states, recipients, history size, bad documents, credentials."""
     bad = F.array_sort(F.filter(
         F.array(*[F.when(F.col(c).isNotNull() & ~json_ok(F.col(c)), F.lit(c)) for c in JSON_COLUMNS]),
         lambda x: x.isNotNull(),
     ))
-    recips = F.from_json(F.when(json_ok(F.col("notification_recipients")), F.col("notification_recipients")), "array<string>")
-    recips = F.filter(F.coalesce(recips, F.array().cast("array<string>")), lambda r: r.isNotNull() & (trim_ws(r) != ""))
     history = F.json_array_length(json_field(F.col("approval_workflow"), "$.history"))
     return catalog.select(
         "id", "storage_type", "storage_identifier", location_container(F.col("storage_location")).alias("container"),
         "storage_path", F.lower(trim_ws(F.col("status"))).alias("status"),
         F.lower(trim_ws(F.col("approval_status"))).alias("approval_status"), "is_visible", "is_active",
-        "discovered_at", "notification_sent_at", recips.alias("recipients"),
+        "discovered_at", "notification_sent_at", stored_recipients(F.col("notification_recipients")).alias("recipients"),
         F.coalesce(history, F.lit(0)).cast("int").alias("history_count"), bad.alias("bad_json"),
         has_credentials(F.col("storage_location")).alias("has_credentials"),
     )
@@ -233,6 +237,15 @@ def catalog_merge(listings: DataFrame, configs: DataFrame, catalog: DataFrame, a
         F.max_by("name", "listed_at").alias("name"),
         F.min_by("folder_path", F.struct("listed_at", "scan_id", "folder_path")).alias("folder_path"))
     batch = latest_inventory(listings).join(passing, FILE_KEY).join(names, FILE_KEY).join(labels, "config_id", "left")
+    return merged_files(batch, catalog, as_of)
+
+
+def merged_files(batch: DataFrame, catalog: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The catalog with a batch of files merged in.
+
+    The batch has one row per file: its key, ``size``, ``last_modified``,
+    ``etag``, ``name``, ``folder_path`` and the labels of its scan setting.
+    """
     stored = chosen_catalog_rows(catalog).select(*FILE_KEY, "id")
     matched = batch.join(stored, FILE_KEY, "left")
     updates = matched.where(F.col("id").isNotNull()).select(

@@ -104,13 +104,18 @@ def infer_env_type(listings: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
+def files_under_roots(files: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each file paired with every scan root that it lies under."""
+    return files.join(roots, ["storage_type", "account", "container"]).where(
+        (F.col("folder") == "") | F.col("full_path").startswith(F.concat(F.col("folder"), F.lit("/")))
+    )
+
+
 def scan_root_coverage(configs: DataFrame, containers: DataFrame, listings: DataFrame) -> DataFrame:
     """Distinct files found under every scan root, zero for empty roots."""
     roots = scan_targets(configs, containers)
     files = file_rows(listings).groupBy(*FILE_KEY).agg(F.max("listed_at").alias("_last"))
-    under = files.join(roots, ["storage_type", "account", "container"]).where(
-        (F.col("folder") == "") | F.col("full_path").startswith(F.concat(F.col("folder"), F.lit("/")))
-    )
+    under = files_under_roots(files, roots)
     keys = ["config_id", "storage_type", "account", "container", "folder"]
     counts = under.groupBy(*keys).agg(F.count(F.lit(1)).alias("files"), F.max("_last").alias("last_listed_at"))
     return roots.join(counts, keys, "left").select(

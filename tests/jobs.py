@@ -8,7 +8,7 @@ MODULES = [
     "lakewarden.operators.review", "lakewarden.operators.notify", "lakewarden.operators.browse",
     "lakewarden.operators.reports", "lakewarden.operators.redaction", "lakewarden.operators.audit",
     "lakewarden.operators.history", "lakewarden.streaming.listing_streams",
-    "lakewarden.sources.samples", "lakewarden.plans.discovery",
+    "lakewarden.plans.discovery", "lakewarden.plans.governance",
 ]
 
 

@@ -101,7 +101,7 @@ def test_catalog_columns_and_facets(spark):
 
 
 def test_sampler_reads_heads_and_tails(spark, tmp_path):
-    folder = tmp_path / "acct" / "raw"
+    folder = tmp_path / "azure_blob" / "acct" / "raw"
     spark.range(10).coalesce(1).write.parquet(str(folder / "t"))
     part = next((folder / "t").glob("part-*.parquet"))
     (folder / "a.csv").write_bytes(b"0123456789")
