@@ -151,31 +151,6 @@ def pii_value_scan(samples: DataFrame) -> DataFrame:
     return d.where(F.col("matches") > 0)
 
 
-def pii_column_classifier(samples: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Predicted personal-data categories of every profiled column, from its name and its values.
-
-    JSON and Parquet samples hold no separate cells, so only names count there.
-    Name rules give a category outright; value evidence adds a category when
-    at least ``min_share`` of the non-blank values match it.  ``confidence``
-    is the best supporting share (1.0 for a name match).
-    """
-    documents = profile_columns(profiled_samples(samples), ("json", "parquet"))
-    names = documents.select(*SAMPLE_KEY, "ordinal", "name", F.array().cast("array<string>").alias("values"))
-    cells = csv_cells(samples).unionByName(names).withColumn("_cats", F.transform("values", value_category))
-    n = F.size("values")
-    found = F.array_distinct(F.filter("_cats", lambda c: c.isNotNull()))
-    shares = F.transform(found, lambda cat: F.struct(cat.alias("category"), (F.size(F.filter("_cats", lambda c: c == cat)) / n).alias("share")))
-    strong = F.filter(shares, lambda s: s["share"] >= min_share)
-    by_name = name_pii_types(F.col("name"))
-    by_value = F.transform(strong, lambda s: s["category"])
-    predicted = F.array_sort(F.array_distinct(F.concat(by_name, by_value)))
-    conf = F.when(F.size(by_name) > 0, F.lit(1.0)).otherwise(F.array_max(F.transform(strong, lambda s: s["share"])))
-    return cells.select(
-        *SAMPLE_KEY, "ordinal", "name", by_name.alias("name_types"), by_value.alias("value_types"),
-        predicted.alias("predicted_types"), F.coalesce(conf, F.lit(0.0)).alias("confidence"),
-    ).where(F.size("predicted_types") > 0)
-
-
 def sensitive_files_by_environment(profiles: DataFrame, listings: DataFrame, configs: DataFrame) -> DataFrame:
     """Files per environment, account and classification, from each file's latest sample."""
     classes = classify_files(profiles)
@@ -264,10 +239,6 @@ def pii_value_scan_job(spark: SparkSession, root: str) -> DataFrame:
     return pii_value_scan(read_table(spark, root, "file_samples"))
 
 
-def pii_column_classifier_job(spark: SparkSession, root: str) -> DataFrame:
-    return pii_column_classifier(read_table(spark, root, "file_samples"))
-
-
 def pii_sample_leaks_job(spark: SparkSession, root: str) -> DataFrame:
     return pii_sample_leaks(read_table(spark, root, "data_discovery"))
 

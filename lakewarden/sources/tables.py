@@ -67,6 +67,10 @@ MAIL_DELIVERIES = _schema(
     ("discovery_ids", T.ArrayType(_L)),
 )
 
+COLUMN_LABELS = _schema(
+    ("label_id", _L), ("column_name", _S), ("sample_values", T.ArrayType(_S)), ("categories", T.ArrayType(_S)),
+)
+
 DOCUMENTS = _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L))
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -78,6 +82,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "review_decisions": REVIEW_DECISIONS,
     "storage_uris": STORAGE_URIS,
     "mail_deliveries": MAIL_DELIVERIES,
+    "column_labels": COLUMN_LABELS,
     "documents": DOCUMENTS,
 }
 

@@ -7,7 +7,7 @@ MODULES = [
     "lakewarden.operators.profiling", "lakewarden.operators.pii", "lakewarden.operators.catalog",
     "lakewarden.operators.review", "lakewarden.operators.notify", "lakewarden.operators.browse",
     "lakewarden.operators.reports", "lakewarden.operators.redaction", "lakewarden.operators.audit",
-    "lakewarden.operators.history", "lakewarden.streaming.listing_streams",
+    "lakewarden.operators.history", "lakewarden.operators.column_classifier", "lakewarden.streaming.listing_streams",
     "lakewarden.plans.discovery", "lakewarden.plans.governance",
 ]
 

@@ -62,12 +62,6 @@ def test_join_candidates(spark):
     assert got == [("id", "ref", 4, 3, 2, 2 / 3)]
 
 
-def test_column_classifier_sees_names_and_values(spark):
-    files = [sample("a.csv", b"note,total\na@b.co,1\nc@d.co,2\n"), sample("b.json", b'{"phone": "x", "n": 1}')]
-    got = {(r["full_path"], r["name"]): (r["predicted_types"], r["confidence"]) for r in pii.pii_column_classifier(table(spark, "file_samples", files)).collect()}
-    assert got == {("a.csv", "note"): (["Email"], 1.0), ("b.json", "phone"): (["PhoneNumber"], 1.0)}
-
-
 def test_entity_counts_and_environments(spark):
     # Made-up mail addresses.
     docs = table(spark, "documents", [{"doc_id": 1, "text": "a@b.co c@d.co", "lang": "en", "source": "s"}, {"doc_id": 2, "text": None}])
