@@ -123,8 +123,8 @@ def _best_matches(text: np.ndarray, items: Items, codes: np.ndarray, seeds: dict
         slack = len(words) // 2
         end = None
         for start in sorted(places):
-            if end is not None and start + slack < end:
-                continue  # the passage before covers this place
+            if end is not None and start + len(words) + slack <= end:
+                continue  # the passage before holds a whole copy that starts here
             low, end = max(0, start - slack), start + len(words) + 2 * slack
             passage = text[low:end]
             if np.isin(words, passage).sum() < least * len(words):

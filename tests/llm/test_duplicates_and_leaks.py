@@ -82,3 +82,15 @@ def test_edited_copies_are_found_and_clean_texts_left(spark):
     assert set(found) == {(0, 1), (1, 1)} and found[0, 1] == 1 and 0.6 < found[1, 1] < 1
     assert sorted(r.doc_id for r in decontamination.without_benchmark_copies(docs, bench).collect()) == [2, 3, 4, 5]
     assert decontamination.benchmark_matches(docs, bench.where("false")).count() == 0
+
+
+def found_copies(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    return {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_matches(docs, bench).collect()}
+
+
+def test_a_copy_after_a_stray_phrase_of_its_item_is_found(spark):
+    item, filler = [f"b{i}" for i in range(40)], [f"c{i}" for i in range(100)]
+    texts = [" ".join(item[:3] + filler[:gap] + item + filler[gap:]) for gap in (30, 54, 70)]
+    assert found_copies(spark, texts, [" ".join(item)]) == {(0, 0): 1, (1, 0): 1, (2, 0): 1}
