@@ -1,15 +1,16 @@
-"""Benchmark decontamination: rare word sequences find, alignment decides.
+"""Benchmark decontamination: shared word pairs find, alignment decides.
 
-Short word sequences of every benchmark item are looked up in the documents.
-Those that are rare in the corpus serve as seeds: where one occurs, the
-stretch of text around it is aligned with the whole item (Smith-Waterman over
-words), so copies with words changed, added or left out are found as well.
+A copy of a benchmark item that is complete enough shares a certain number of
+word pairs with it, whichever words were changed, added or left out.  Every
+stretch of a document that holds so many is aligned with the whole item
+(Smith-Waterman over words), so no copy is missed.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,17 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm.frames import corpus_table, kept_table, slices
+from lakewarden.llm.frames import corpus_table, slices
 
-SEED_WORDS = 3
-# Of so many successive sequences of an item, the rarest becomes a seed.
-STRETCH = 4
 MATCH, MISMATCH, GAP = 2, 1, 1
 MIN_SIMILARITY = 0.6
 MIN_ITEM_WORDS = 5
 KNOWN_WORDS = 500_000
 # Items are sent to the executors in blocks of about this size.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 _SIGNS = re.compile(r"[\W_]+")
 SCHEMA = "doc_id bigint, item_id bigint, similarity double"
@@ -59,43 +57,67 @@ class WordNumbers(dict):
 
 
 class Items:
-    """One block of benchmark items as word numbers."""
+    """One block of benchmark items as word numbers, with what a copy of each must share with it.
 
-    def __init__(self, rows: Sequence[tuple[int, str | None]]):
+    An alignment of score s with m matching words has at most 2m - s edits, so
+    it spans at most that many words more than the item and its matches form at
+    most 2m - s + 1 runs.  For an item of n words this leaves s - n - 1 pairs of
+    neighbouring words or more.  Where that is none, single words are counted,
+    of which at least s / 2 match.
+    """
+
+    def __init__(self, rows: Sequence[tuple[int, str | None]], least: float):
         words = [(i, normal_words(t)) for i, t in rows]
         words = [(i, w) for i, w in words if len(w) >= MIN_ITEM_WORDS]
         self.ids = [i for i, _ in words]
         self.numbers = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.texts = [np.array([self.numbers[w] for w in ws], np.int32) for _, ws in words]
-        self.codes = [self.sequences(t)[0] for t in self.texts]
-        self.known = np.unique(np.concatenate(self.codes)) if self.codes else np.zeros(0, np.int64)
-
-    def sequences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes and positions of the word sequences that hold benchmark words only."""
-        runs = [text[i:len(text) - SEED_WORDS + 1 + i].astype(np.int64) for i in range(SEED_WORDS)]
-        at = np.flatnonzero(np.logical_and.reduce([r > 0 for r in runs])) if len(text) >= SEED_WORDS else np.zeros(0, np.int64)
-        code = np.zeros(len(at), np.int64)
-        for run in runs if len(at) else ():
-            code = code * (len(self.numbers) + 1) + run[at]
-        return code, at
-
-    def hits(self, text: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``text`` of the given sorted codes, and which code each is."""
-        code, at = self.sequences(text)
-        if not len(codes) or not len(code):
-            return at[:0], at[:0]
-        place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-        same = codes[place] == code
-        return at[same], place[same]
-
-    def seeds(self, documents: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
-        """For each seed's code the (item, position) pairs it stands for; ``documents`` tells how common codes are."""
-        chosen = defaultdict(list)
-        for item, codes in enumerate(self.codes):
-            for start in range(0, len(codes), STRETCH):
-                rarest = min(range(start, min(start + STRETCH, len(codes))), key=lambda i: documents.get(int(codes[i]), 0))
-                chosen[int(codes[rarest])].append((item, rarest))
-        return dict(chosen)
+        scores = [math.ceil(MATCH * least * len(t) - 1e-9) for t in self.texts]
+        self.spans = np.array([len(t) + max(MATCH * len(t) - s, 0) for t, s in zip(self.texts, scores)], np.int64)
+        pairs = [s - len(t) - 1 for t, s in zip(self.texts, scores)]
+        self.single = any(n < 1 for n in pairs)
+        codes = [self.pairs(t)[0] if n > 0 else t.astype(np.int64) for t, n in zip(self.texts, pairs)]
+        shares = Counter(c for found in codes for c in set(found.tolist()))
+        needed, held = [], []
+        for item, (found, n, score) in enumerate(zip(codes, pairs, scores)):
+            n = n if n > 0 else max(-(-score // MATCH), 1)
+            # A copy may lack all but n of the codes: without the k commonest, it still has n - k of the others.
+            common = (n - 1) // 2
+            rare = sorted(found.tolist(), key=lambda c: (shares[c], c))[:len(found) - common]
+            needed.append(n - common)
+            held += [(c, item) for c in set(rare)]
+        self.needed = np.array(needed, np.int64)
+        code, self.holders = np.array(sorted(held), np.int64).reshape(-1, 2).T
+        self.codes, first = np.unique(code, return_index=True)
+        self.first = np.append(first, len(code))
+
+    def pairs(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and positions of the pairs of neighbouring words that are both benchmark words."""
+        at = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
+        return text[at].astype(np.int64) * (len(self.numbers) + 1) + text[at + 1], at
+
+    def stretches(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, start and end of every stretch of ``text`` that may hold a copy; those of one item follow each other."""
+        code, at = self.pairs(text)
+        if self.single:
+            words = np.flatnonzero(text)
+            code, at = np.append(code, text[words]), np.append(at, words)
+        if not len(code) or not len(self.codes):
+            return
+        place = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+        same = self.codes[place] == code
+        at, place = at[same], place[same]
+        count = self.first[place + 1] - self.first[place]
+        holder = np.repeat(self.first[place] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        hits = np.sort(self.holders[holder] * len(text) + np.repeat(at, count))
+        item, at = np.divmod(hits, len(text))
+        last = np.arange(len(hits)) + self.needed[item] - 1
+        begin = np.flatnonzero(last < len(hits))
+        last = last[begin]
+        near = (item[last] == item[begin]) & (at[last] - at[begin] < self.spans[item[begin]])
+        begin, last = begin[near], last[near]
+        span = self.spans[item[begin]]
+        yield from zip(item[begin].tolist(), np.maximum(at[last] + 1 - span, 0).tolist(), (at[begin] + span).tolist())
 
 
 def local_alignment(item: np.ndarray, passage: np.ndarray) -> float:
@@ -111,65 +133,40 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _best_matches(text: np.ndarray, items: Items, codes: np.ndarray, seeds: dict[int, list[tuple[int, int]]], least: float) -> dict[int, float]:
+def _best_matches(text: np.ndarray, items: Items, least: float) -> dict[int, float]:
     """The items found in a text, with the similarity of their best place."""
-    starts = defaultdict(set)
-    for at, code in zip(*items.hits(text, codes)):
-        for item, offset in seeds[int(codes[code])]:
-            starts[item].add(int(at) - offset)
+    passages = []
+    for item, start, end in items.stretches(text):
+        if passages and passages[-1][0] == item and start <= passages[-1][2]:
+            passages[-1][2] = max(end, passages[-1][2])
+        else:
+            passages.append([item, start, end])
     found = {}
-    for item, places in starts.items():
-        words = items.texts[item]
-        slack = len(words) // 2
-        end = None
-        for start in sorted(places):
-            if end is not None and start + len(words) + slack <= end:
-                continue  # the passage before holds a whole copy that starts here
-            low, end = max(0, start - slack), start + len(words) + 2 * slack
-            passage = text[low:end]
-            if np.isin(words, passage).sum() < least * len(words):
-                continue  # too few words in common for any alignment to reach the bound
-            similarity = local_alignment(words, passage)
-            if similarity >= max(least, found.get(item, 0)):
-                found[item] = similarity
+    for item, start, end in passages:
+        words, passage = items.texts[item], text[start:end]
+        if np.isin(words, passage).sum() < least * len(words):
+            continue  # too few words in common for any alignment to reach the bound
+        similarity = local_alignment(words, passage)
+        if similarity >= max(least, found.get(item, 0)):
+            found[item] = similarity
     return found
 
 
 def _block_matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = WordNumbers(items.numbers)
-        for part in slices(batches):
-            ids, texts, codes = [], [], []
-            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                words = numbers.of(text)
-                place = items.hits(words, items.known)[1]
-                if len(place):
-                    ids.append(doc_id)
-                    texts.append(words.tobytes())
-                    codes.append(items.known[np.unique(place)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(texts, pa.binary()), pa.array(codes, pa.list_(pa.int64()))],
-                ["doc_id", "words", "codes"])
-
-    touched = kept_table(docs.mapInArrow(read, "doc_id bigint, words binary, codes array<bigint>"), "benchmark-words")
-    common = touched.select(F.explode("codes").alias("code")).groupBy("code").count()
-    seeds = items.seeds({r.code: r["count"] for r in common.collect()})  # at most one row per sequence of the block
-    codes = np.array(sorted(seeds), np.int64)
-
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = WordNumbers(items.numbers)
         for part in slices(batches):
             rows = [
                 (doc_id, items.ids[item], similarity)
-                for doc_id, words in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
-                for item, similarity in _best_matches(np.frombuffer(words, np.int32), items, codes, seeds, least).items()
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
+                for item, similarity in _best_matches(numbers.of(text), items, least).items()
             ]
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
                 ["doc_id", "item_id", "similarity"])
 
-    seeded = touched.where(F.arrays_overlap("codes", F.lit(codes.tolist()).cast("array<bigint>"))) if len(codes) < 10_000 else touched
-    return seeded.select("doc_id", "words").mapInArrow(align, SCHEMA)
+    return docs.mapInArrow(align, SCHEMA)
 
 
 def benchmark_matches(
@@ -190,7 +187,7 @@ def benchmark_matches(
     result = spark.createDataFrame([], SCHEMA)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        result = result.union(_block_matches(texts, Items(sorted((r.item_id, r.text) for r in part)), least))
+        result = result.union(_block_matches(texts, Items(sorted((r.item_id, r.text) for r in part), least), least))
     return result
 
 

@@ -94,3 +94,12 @@ def test_a_copy_after_a_stray_phrase_of_its_item_is_found(spark):
     item, filler = [f"b{i}" for i in range(40)], [f"c{i}" for i in range(100)]
     texts = [" ".join(item[:3] + filler[:gap] + item + filler[gap:]) for gap in (30, 54, 70)]
     assert found_copies(spark, texts, [" ".join(item)]) == {(0, 0): 1, (1, 0): 1, (2, 0): 1}
+
+
+def test_evenly_edited_copies_are_found(spark):
+    item, filler = [f"b{i}" for i in range(30)], " ".join(f"c{i}" for i in range(50))
+    replaced = [f"x{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    widened = [part for i, w in enumerate(item) for part in ([w, f"x{i}"] if i % 2 else [w])]
+    texts = [" ".join([filler, *words, filler]) for words in (replaced, widened, item)]
+    found = found_copies(spark, texts, [" ".join(item)])
+    assert found == {(0, 0): pytest.approx(46 / 60), (1, 0): pytest.approx(46 / 60), (2, 0): 1}
