@@ -48,6 +48,28 @@ def passes_mod97(account: Column) -> Column:
         lambda rest, c: (rest * F.when(c.rlike("[0-9]"), 10).otherwise(100) + F.position(c, alphabet) - 1) % 97) == 1
 
 
+# Bank account numbers have a fixed length in each country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers in groups of four or unbroken: of the country's length, or of any length for other countries."""
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{last}}}" if last else "")
+
+    known = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    fixed = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, codes in ACCOUNT_LENGTHS.items()]
+    # Nor may a number of another country run into one of known length.
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:(?!\x20(?:{known})[0-9]{{2}})\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*fixed, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data: its pattern, the check of a match, its score and the words that support it."""
@@ -69,7 +91,7 @@ KINDS = (
          lambda m: F.length(digits(m)).between(13, 19) & passes_luhn(digits(m)), 0.8, r"card|visa|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: F.length(digits(m)).between(9, 15), 0.6, r"phone|call|tel|mobil|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", account_pattern(),
          passes_mod97, 0.8, r"iban|account|konto|compte|cuenta"),
 )
 

@@ -44,6 +44,15 @@ def test_spans_and_masking(spark):
     assert clean[2].text is None and clean[3].text == "" and clean[1].found == "x"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, not real accounts.
+    spain, britain, norway = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    rows = [(f"{spain} EUR", "<IBAN> EUR"), (f"{spain.replace(' ', '')} 2024 IBAN", "<IBAN> 2024 IBAN"), (f"{spain} {britain} {norway} AB", "<IBAN> <IBAN> <IBAN> AB"),
+            (f"AB12 {spain}", "AB12 <IBAN>"), (f"{spain[:-1]}3 EUR", f"{spain[:-1]}3 EUR")]
+    df = spark.createDataFrame(rows, "text string, wanted string")
+    assert all(r.text == r.wanted for r in personal_data.without_personal_data(df).collect())
+
+
 def test_url_rules(spark):
     rules = [*url_rules.SITE_RULES, *url_rules.PATTERNS, url_rules.UrlRule("shop.*/sale", "block")]
     cases = {
