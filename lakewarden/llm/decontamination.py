@@ -22,18 +22,29 @@ from lakewarden.llm.frames import corpus_table, slices
 
 MATCH, MISMATCH, GAP = 2, 1, 1
 MIN_SIMILARITY = 0.6
-MIN_ITEM_WORDS = 5
+# Shorter items have to occur word for word.
+MIN_EDITED_WORDS = 5
 KNOWN_WORDS = 500_000
 # Items are sent to the executors in blocks of about this size.
 BLOCK_BYTES = 8 << 20
 
 _SIGNS = re.compile(r"[\W_]+")
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 SCHEMA = "doc_id bigint, item_id bigint, similarity double"
 
 
+def raw_words(text: str | None) -> list[str]:
+    """The parts of a text between white space; in scripts without spaces every character is a part."""
+    text = text or ""
+    return (text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text)).split()
+
+
 def normal_words(text: str | None) -> list[str]:
-    """The words of a text between white space, in lower case, letters and digits only."""
-    return [w for w in (_SIGNS.sub("", raw) for raw in (text or "").lower().split()) if w]
+    """The words of a text in lower case, letters and digits only."""
+    return [w for w in (_SIGNS.sub("", raw.lower()) for raw in raw_words(text)) if w]
 
 
 class WordNumbers(dict):
@@ -51,7 +62,7 @@ class WordNumbers(dict):
         return number
 
     def of(self, text: str | None) -> np.ndarray:
-        raw = (text or "").split()
+        raw = raw_words(text)
         found = np.fromiter(map(self.__getitem__, raw), np.int32, len(raw))
         return found[found >= 0]
 
@@ -68,11 +79,12 @@ class Items:
 
     def __init__(self, rows: Sequence[tuple[int, str | None]], least: float):
         words = [(i, normal_words(t)) for i, t in rows]
-        words = [(i, w) for i, w in words if len(w) >= MIN_ITEM_WORDS]
+        words = [(i, w) for i, w in words if w]
         self.ids = [i for i, _ in words]
         self.numbers = {w: n for n, w in enumerate(sorted({w for _, ws in words for w in ws}), 1)}
         self.texts = [np.array([self.numbers[w] for w in ws], np.int32) for _, ws in words]
-        scores = [math.ceil(MATCH * least * len(t) - 1e-9) for t in self.texts]
+        self.least = [least if len(t) >= MIN_EDITED_WORDS else 1.0 for t in self.texts]
+        scores = [math.ceil(MATCH * bound * len(t) - 1e-9) for t, bound in zip(self.texts, self.least)]
         self.spans = np.array([len(t) + max(MATCH * len(t) - s, 0) for t, s in zip(self.texts, scores)], np.int64)
         pairs = [s - len(t) - 1 for t, s in zip(self.texts, scores)]
         self.single = any(n < 1 for n in pairs)
@@ -133,7 +145,7 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _best_matches(text: np.ndarray, items: Items, least: float) -> dict[int, float]:
+def _best_matches(text: np.ndarray, items: Items) -> dict[int, float]:
     """The items found in a text, with the similarity of their best place."""
     passages = []
     for item, start, end in items.stretches(text):
@@ -143,7 +155,7 @@ def _best_matches(text: np.ndarray, items: Items, least: float) -> dict[int, flo
             passages.append([item, start, end])
     found = {}
     for item, start, end in passages:
-        words, passage = items.texts[item], text[start:end]
+        words, passage, least = items.texts[item], text[start:end], items.least[item]
         if np.isin(words, passage).sum() < least * len(words):
             continue  # too few words in common for any alignment to reach the bound
         similarity = local_alignment(words, passage)
@@ -152,14 +164,14 @@ def _best_matches(text: np.ndarray, items: Items, least: float) -> dict[int, flo
     return found
 
 
-def _block_matches(docs: DataFrame, items: Items, least: float) -> DataFrame:
+def _block_matches(docs: DataFrame, items: Items) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers(items.numbers)
         for part in slices(batches):
             rows = [
                 (doc_id, items.ids[item], similarity)
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist())
-                for item, similarity in _best_matches(numbers.of(text), items, least).items()
+                for item, similarity in _best_matches(numbers.of(text), items).items()
             ]
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
@@ -175,8 +187,9 @@ def benchmark_matches(
     """Rows ``doc_id``, ``item_id``, ``similarity`` for every document that holds an edited or exact copy of an item.
 
     ``similarity`` is the alignment score as a share of a complete match, at
-    least ``least``.  Null and empty texts match nothing, nor do items of fewer
-    than five words.  A repeated document row gives repeated result rows.  The
+    least ``least``; items of fewer than five words have to occur word for word.
+    In scripts without spaces every character counts as a word.  Null and empty
+    texts match nothing.  A repeated document row gives repeated result rows.  The
     benchmark is handled in blocks of bounded size, each against all documents.
     """
     spark = docs.sparkSession
@@ -187,7 +200,7 @@ def benchmark_matches(
     result = spark.createDataFrame([], SCHEMA)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        result = result.union(_block_matches(texts, Items(sorted((r.item_id, r.text) for r in part), least), least))
+        result = result.union(_block_matches(texts, Items(sorted((r.item_id, r.text) for r in part), least)))
     return result
 
 

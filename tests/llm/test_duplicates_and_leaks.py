@@ -103,3 +103,10 @@ def test_evenly_edited_copies_are_found(spark):
     texts = [" ".join([filler, *words, filler]) for words in (replaced, widened, item)]
     found = found_copies(spark, texts, [" ".join(item)])
     assert found == {(0, 0): pytest.approx(46 / 60), (1, 0): pytest.approx(46 / 60), (2, 0): 1}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏"
+    texts = ["so Alpha, beta it is", "alpha or beta", "gamma", f"前言如下{chinese[:9]}又{chinese[10:]}。完", "云腾致雨露结为霜"]
+    found = found_copies(spark, texts, ["alpha beta", "gamma", chinese])
+    assert found == {(0, 0): 1, (2, 1): 1, (3, 2): pytest.approx(45 / 48)}
