@@ -63,7 +63,7 @@ def fit_column_classifier(labelled: DataFrame) -> PipelineModel:
         LogisticRegression(family="multinomial", maxIter=PASSES, regParam=RIDGE, standardization=False),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
     ]
-    return Pipeline(stages=steps).fit(classes.transform(rows).repartition(1))
+    return Pipeline(stages=steps).fit(classes.transform(rows))
 
 
 def classified_columns(columns: DataFrame, model: PipelineModel) -> DataFrame:

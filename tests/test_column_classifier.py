@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobs import table
+from lakewarden.operators import column_classifier
 from lakewarden.operators.column_classifier import classified_columns, fit_column_classifier, pii_column_classifier
 from lakewarden.sources.tables import read_table
 from test_catalog import sample
@@ -35,3 +36,16 @@ def test_names_and_values_count(spark, labelled):
 def test_odd_columns(spark, labelled):
     rows = spark.createDataFrame([(None, [None, ""]), ("", []), ("x" * 5000, ["7" * 5000])], "name string, values array<string>")
     assert classified_columns(rows, fit_column_classifier(labelled)).count() == 3
+
+
+def test_all_partitions_share_the_learning(labelled, monkeypatch):
+    parts = []
+
+    class Watched(column_classifier.Pipeline):
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    monkeypatch.setattr(column_classifier, "Pipeline", Watched)
+    fit_column_classifier(labelled.limit(200).repartition(4))
+    assert parts == [4]
