@@ -26,7 +26,7 @@ from lakewarden.llm.frames import corpus_table, kept_in_worker, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 600_000
 KNOWN_PREFIXES = 500_000
 KNOWN_PAIRS = 500_000
 LONGEST_KNOWN = 40
