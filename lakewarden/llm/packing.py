@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,13 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm.frames import corpus_table, slices
+from lakewarden.llm.frames import corpus_table, kept_in_worker, slices
 
 END_ID = 0
 SPECIAL = {"<|endoftext|>": 50256}
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
+LONGEST_KNOWN = 40
 WAITING = 1024
 OUT_ROWS = 2048
 
@@ -48,7 +50,8 @@ class TextIds(dict):
     """Token ids of texts as little-endian 32-bit numbers.
 
     The byte-level tokenizer never joins a single space with what stands
-    before it, so the ids of words are kept and put together.
+    before it, so the ids of words are kept and put together.  Words in recent
+    use stay known when the rest is forgotten; very long ones are never kept.
     """
 
     def __init__(self, folder: str):
@@ -57,12 +60,18 @@ class TextIds(dict):
 
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self.older: dict[str, bytes] = {}
         self.encoding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(" " + word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = array("I", self.encoding.encode_ordinary(" " + word)).tobytes()
+        if len(word) <= LONGEST_KNOWN:
+            if len(self) >= KNOWN_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
@@ -166,7 +175,8 @@ def packed_sequences(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = TextIds(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+        folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+        tokenizer = kept_in_worker(f"text-ids {folder}", lambda: TextIds(folder))
         packer = Packer(limits, TaskContext.get().partitionId() << 40)
         end = np.array([END_ID], "<u4").tobytes()
         for part in slices(batches):
