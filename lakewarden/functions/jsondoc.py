@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +56,32 @@ def scrub_location(location: Column) -> Column:
 def has_credentials(location: Column) -> Column:
     lowered = F.lower(F.coalesce(location, F.lit("")))
     return lowered.contains("accountkey=") | lowered.contains("sharedaccesssignature=")
+
+
+def with_json_value(document: Column, path: Sequence[str], value: Column) -> Column:
+    """A JSON document with one text value set, and every other part kept.
+
+    ``path`` names the field from the outside in.  Parts of it that are missing or
+    hold no object are made; a document that is null, malformed or no object
+    counts as empty.  A null ``value`` gives null, so rows that need no change cost nothing.
+    """
+    @F.pandas_udf("string")
+    def changed(documents: pd.Series, values: pd.Series) -> pd.Series:
+        def one(text: str | None, new: str | None) -> str | None:
+            if new is None:
+                return None
+            try:
+                whole = json.loads(text or "{}")
+            except ValueError:
+                whole = {}
+            whole = part = whole if isinstance(whole, dict) else {}
+            for name in path[:-1]:
+                if not isinstance(part.get(name), dict):
+                    part[name] = {}
+                part = part[name]
+            part[path[-1]] = new
+            return json.dumps(whole, ensure_ascii=False)
+
+        return pd.Series(map(one, documents, values), dtype=object)
+
+    return changed(document, value)

@@ -22,11 +22,11 @@ from lakewarden.functions.hashing import key_id, listing_file_hash
 from lakewarden.functions.jsondoc import (
     JSON_COLUMNS, has_credentials, iso_to_utc_ntz, json_field, json_ok, location_container, scrub_location,
 )
-from lakewarden.functions.text import trim_ws
-from lakewarden.operators.inventory import file_inventory, file_rows, latest_inventory
+from lakewarden.functions.text import clean_etag, trim_ws
+from lakewarden.operators.inventory import file_rows
 from lakewarden.operators.profiling import profiled_samples
 from lakewarden.functions.env import env_type_label
-from lakewarden.operators.targets import inventory_filter, passing_inventory
+from lakewarden.operators.targets import passing_inventory, with_smallest_config
 from lakewarden.session import work_dir
 from lakewarden.sources.sinks import write_checked_table, write_table
 from lakewarden.sources.tables import DATA_DISCOVERY, read_table
@@ -229,14 +229,18 @@ def new_catalog_rows(batch: DataFrame, as_of: dt.datetime, extra: dict[str, Colu
     return batch.select(*cols)
 
 
+def _config_labels(configs: DataFrame) -> DataFrame:
+    return configs.select("config_id", "environment", "env_type", "data_source_type")
+
+
 def catalog_merge(listings: DataFrame, configs: DataFrame, catalog: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Insert unknown passing files, refresh size and time of changed ones, keep the rest."""
-    passing = inventory_filter(listings, configs).groupBy(*FILE_KEY).agg(F.min("config_id").alias("config_id"))
-    labels = configs.select("config_id", "environment", "env_type", "data_source_type")
-    names = file_rows(listings).groupBy(*FILE_KEY).agg(
-        F.max_by("name", "listed_at").alias("name"),
-        F.min_by("folder_path", F.struct("listed_at", "scan_id", "folder_path")).alias("folder_path"))
-    batch = latest_inventory(listings).join(passing, FILE_KEY).join(names, FILE_KEY).join(labels, "config_id", "left")
+    rows = file_rows(listings).withColumn("etag", clean_etag(F.col("etag")))
+    latest = F.max_by(F.struct("size", "last_modified", "etag", "name"), F.struct("listed_at", "last_modified", "etag"))
+    files = rows.groupBy(*FILE_KEY).agg(
+        latest.alias("_v"), F.min_by("folder_path", F.struct("listed_at", "scan_id", "folder_path")).alias("folder_path")
+    ).select(*FILE_KEY, "_v.*", "folder_path")
+    batch = with_smallest_config(files, configs).join(_config_labels(configs), "config_id", "left")
     return merged_files(batch, catalog, as_of)
 
 
@@ -271,19 +275,15 @@ def merged_files(batch: DataFrame, catalog: DataFrame, as_of: dt.datetime) -> Da
 
 def catalog_records(listings: DataFrame, configs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pending rows for passing files the catalog does not hold yet."""
-    passed = inventory_filter(listings, configs)
-    keys = passed.groupBy(*FILE_KEY).agg(F.min("config_id").alias("config_id"))
+    newest = F.struct("listed_at", "last_modified", "name", "size")
+    scans = file_rows(listings).groupBy(*SAMPLE_KEY).agg(
+        F.max(newest).alias("_v"), F.min("listed_at").alias("_first"), F.min("folder_path").alias("_folder"))
+    files = scans.groupBy(*FILE_KEY).agg(
+        F.max("_v").alias("_v"), F.min("_first").alias("discovered_at"),
+        F.min_by("_folder", F.struct("_first", "scan_id")).alias("_folder"))
     known = chosen_catalog_rows(catalog).select(*FILE_KEY)
-    unknown = with_new_ids(keys.join(known, FILE_KEY, "left_anti"), catalog)
-    rows = file_rows(listings)
-    facts = rows.groupBy(*FILE_KEY).agg(
-        F.max_by(F.struct("name", "size", "last_modified"), F.struct("listed_at", "last_modified")).alias("_v"),
-        F.min("listed_at").alias("discovered_at"),
-    )
-    inv = file_inventory(listings)
-    first_scan = inv.groupBy(*FILE_KEY).agg(F.min_by("folder_path", F.struct("listed_at", "scan_id")).alias("_folder"))
-    cfg = configs.select("config_id", "environment", "env_type", "data_source_type")
-    d = unknown.join(facts, FILE_KEY).join(first_scan, FILE_KEY).join(cfg, "config_id")
+    unknown = with_smallest_config(files.join(known, FILE_KEY, "left_anti"), configs)
+    d = with_new_ids(unknown, catalog).join(_config_labels(configs), "config_id")
     return d.select(
         "id", "storage_type", "account", "container",
         F.col("full_path").alias("storage_path"), F.col("_v.name").alias("file_name"),

@@ -109,3 +109,15 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str = "position") -> DataFrame:
+    """Add ``out``: the 1-based place of each row in its group, however large the group is.
+
+    All rows are placed in one total order that keeps groups together; a
+    group's rows are then counted from its first place.
+    """
+    group = list(group)
+    placed = global_position(df, [*_cols(group), *order], out)
+    first = placed.groupBy(*group).agg(F.min(out).alias("_first"))
+    return placed.join(first, group).withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first")

@@ -88,10 +88,14 @@ def inventory_filter(listings: DataFrame, configs: DataFrame) -> DataFrame:
     return passing_configs(keys, configs).groupBy(*SAMPLE_KEY).agg(F.min("config_id").alias("config_id"))
 
 
+def with_smallest_config(files: DataFrame, configs: DataFrame) -> DataFrame:
+    """The files that a scan setting admits, with the smallest such setting."""
+    return passing_configs(files, configs).groupBy(*files.columns).agg(F.min("config_id").alias("config_id"))
+
+
 def passing_inventory(listings: DataFrame, configs: DataFrame) -> DataFrame:
     """The inventory rows that ``inventory_filter`` passes, with their smallest config, from one read of the listings."""
-    inv = file_inventory(listings)
-    return passing_configs(inv, configs).groupBy(*inv.columns).agg(F.min("config_id").alias("config_id"))
+    return with_smallest_config(file_inventory(listings), configs)
 
 
 def infer_env_type(listings: DataFrame, configs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobs import table
 from lakewarden.functions.hashing import key_id
-from lakewarden.functions.jsondoc import json_ok
+from lakewarden.functions.jsondoc import json_ok, with_json_value
 from lakewarden.operators import browse
 from lakewarden.operators import catalog as cat
 from lakewarden.operators.browse import catalog_page, catalog_stats, readable_size
@@ -185,6 +185,24 @@ def test_discovery_keeps_stored_metadata_and_settles(spark, tmp_path):
     assert again.count() == 3 and {r["change"] for r in counts.collect()} == {"unchanged"}
 
 
+def test_setting_a_field_keeps_the_rest_of_a_document(spark):
+    documents = {
+        '{"business_metadata":{"owner":"x","n":1.50},"data_classification":"old"}':
+            {"business_metadata": {"owner": "x", "n": 1.5, "classification": {"data_classification": "Restricted"}}, "data_classification": "old"},
+        '{"business_metadata":{"classification":{"data_classification":"a","by":["é"]}}}':
+            {"business_metadata": {"classification": {"data_classification": "Restricted", "by": ["é"]}}},
+        '{"business_metadata":null}': None, "{cut": None, "[1]": None, "": None, None: None,
+    }
+    d = spark.createDataFrame([(i, t) for i, t in enumerate(documents)], "i int, t string")
+    made = with_json_value(F.col("t"), discovery.CLASSIFICATION_PATH, F.lit("Restricted"))
+    rows = d.select("i", made.alias("t"), F.get_json_object(made, "$.business_metadata.classification.data_classification").alias("c"))
+    for r, want in zip(rows.orderBy("i").collect(), documents.values()):
+        pairs = json.loads(r.t, object_pairs_hook=lambda p: p)
+        assert len(pairs) == len(dict(pairs)) and r.c == "Restricted"
+        assert json.loads(r.t) == (want or {"business_metadata": {"classification": {"data_classification": "Restricted"}}})
+    assert d.select(with_json_value(F.col("t"), ["a"], F.lit(None).cast("string"))).distinct().collect() == [(None,)]
+
+
 def test_browse_page_without_rows_keeps_totals(spark):
     rows = [stored(i, f"{i}.csv") for i in range(3)]
     for r in rows:
