@@ -121,3 +121,22 @@ def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     placed = global_position(df, [*_cols(group), *order], out)
     first = placed.groupBy(*group).agg(F.min(out).alias("_first"))
     return placed.join(first, group).withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first")
+
+
+def as_of_values(events: DataFrame, states: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+    """Add ``value`` to each event: that of the key's newest state at or before the event's ``time``, else null.
+
+    Of states with equal ``time`` the greatest ``value`` counts.  Only the events and states of one day
+    are ordered together; the last state of each day is handed on through
+    one row per key and day, so a key with very many states or events is spread over its days.
+    """
+    key = list(key)
+    both = events.withColumn("_event", F.lit(1)).unionByName(
+        states.select(*key, time, F.col(value).alias("_state"), F.lit(0).alias("_event")), allowMissingColumns=True)
+    both = both.withColumn("_day", F.to_date(time))
+    days = both.groupBy(*key, "_day").agg(F.max(F.when(F.col("_event") == 0, F.struct(time, "_state"))).alias("_last"))
+    earlier = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*key, "_day", F.max("_last").over(earlier)["_state"].alias("_before"))
+    in_day = Window.partitionBy(*key, "_day").orderBy(time, "_event", "_state").rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_now", F.last("_state", ignorenulls=True).over(in_day)).where("_event = 1").join(days, [*key, "_day"])
+    return found.withColumn(value, F.coalesce("_now", "_before")).drop("_event", "_state", "_day", "_now", "_before")

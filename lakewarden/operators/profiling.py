@@ -213,19 +213,27 @@ def sample_errors(samples: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_content_files(samples: DataFrame) -> DataFrame:
-    """Groups of two or more files whose latest non-empty samples are byte-identical.
+def latest_contents(samples: DataFrame) -> DataFrame:
+    """The SHA-256 of each file's latest non-empty sample as ``content_hash``.
 
-    The latest sample per file is found in two combinable steps (best per
-    scan and file, then ``max_by`` over scans), so a file sampled in every
-    scan never lands whole in one window.  Groups are keyed by the full
-    SHA-256 of the bytes, not the bytes themselves, to keep the shuffle small.
+    It is found in two combinable steps (best per scan and file, then
+    ``max_by`` over scans), so a file sampled in every scan never lands whole
+    in one window.
     """
     d = samples.where(F.col("sample").isNotNull() & (F.length("sample") > 0))
     per_scan = Window.partitionBy(*SAMPLE_KEY).orderBy(
         F.coalesce(F.length("sample") > 0, F.lit(False)).desc(), F.col("sampled_at").desc(), F.col("sample").asc())
     d = d.withColumn("_rn", F.row_number().over(per_scan)).where(F.col("_rn") == 1)
-    latest = d.groupBy(*FILE_KEY).agg(F.max_by(F.sha2("sample", 256), F.struct("scan_id", "sampled_at")).alias("_h"))
+    return d.groupBy(*FILE_KEY).agg(F.max_by(F.sha2("sample", 256), F.struct("scan_id", "sampled_at")).alias("content_hash"))
+
+
+def duplicate_content_files(samples: DataFrame) -> DataFrame:
+    """Groups of two or more files whose latest non-empty samples are byte-identical.
+
+    Groups are keyed by the full SHA-256 of the bytes, not the bytes
+    themselves, to keep the shuffle small.
+    """
+    latest = latest_contents(samples).withColumnRenamed("content_hash", "_h")
     groups = latest.groupBy("_h").agg(
         F.count(F.lit(1)).alias("files"),
         F.array_sort(F.collect_list(F.concat_ws("/", "account", "container", "full_path"))).alias("paths"),
