@@ -23,7 +23,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 TILE = 1024
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 800_000
 # Size of the filter that tells tasks which phrases are frequent; a full one lets more pass, which costs time only.
 FILTER_BITS = 1 << 27
 BITS_PER_PHRASE = 16
@@ -54,8 +54,10 @@ def word_numbers(text: bytes | None, numbers: WordNumbers) -> np.ndarray:
     return np.fromiter(map(numbers.__getitem__, filter(None, words)), np.int32)
 
 
-def pair_counts(first: np.ndarray, second: np.ndarray, tile: int = TILE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs (two arrays), how often each occurs, and the place of each given pair among them.
+def pair_counts(
+    first: np.ndarray, second: np.ndarray, tile: int = TILE, placed: bool = True
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs (two arrays), how often each occurs, and (if ``placed``) the place of each given pair among them.
 
     Both arrays hold numbers from 0 by falling frequency, so that frequent pairs share few tiles.
     """
@@ -77,8 +79,12 @@ def pair_counts(first: np.ndarray, second: np.ndarray, tile: int = TILE) -> tupl
         counts.append(cell_counts[full])
         found += len(full)
         rest &= ~here
-    codes, where, n = np.unique(first[rest].astype(np.int64) << 32 | second[rest], return_inverse=True, return_counts=True)
-    place[rest] = where + found
+    codes = first[rest].astype(np.int64) << 32 | second[rest]
+    if placed:
+        codes, where, n = np.unique(codes, return_inverse=True, return_counts=True)
+        place[rest] = where + found
+    else:
+        codes, n = np.unique(codes, return_counts=True)
     pairs.append((codes >> 32, codes & 0xFFFFFFFF))
     counts.append(n)
     return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs]), np.concatenate(counts), place
@@ -87,8 +93,8 @@ def pair_counts(first: np.ndarray, second: np.ndarray, tile: int = TILE) -> tupl
 def by_frequency(values: np.ndarray) -> np.ndarray:
     """Each value replaced by the rank of its frequency, from 0."""
     _, where, counts = np.unique(values, return_inverse=True, return_counts=True)
-    rank = np.empty(len(counts), np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    rank = np.empty(len(counts), np.int32)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts), dtype=np.int32)
     return rank[where]
 
 
@@ -109,7 +115,7 @@ def frequent_phrases(ranks: np.ndarray, length: int, known: np.ndarray | None) -
     """
     at = np.flatnonzero(ranks[:-1].astype(bool) & ranks[1:].astype(bool))
     numbers = by_frequency(ranks)
-    first, second, counts, place = pair_counts(numbers[at], numbers[at + 1])
+    first, second, counts, place = pair_counts(numbers[at], numbers[at + 1], placed=length > 2)
     word = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
     word[numbers] = ranks
     phrases = np.stack([word[first], word[second]], axis=1)
@@ -120,7 +126,7 @@ def frequent_phrases(ranks: np.ndarray, length: int, known: np.ndarray | None) -
             at, place = at[passed[place]], place[passed[place]]
         follows = np.flatnonzero(at[1:] == at[:-1] + 1)
         numbers = by_frequency(place)
-        first, second, counts, found = pair_counts(numbers[follows], numbers[follows + 1])
+        first, second, counts, found = pair_counts(numbers[follows], numbers[follows + 1], placed=size < length)
         shorter = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
         shorter[numbers] = place
         phrases = np.concatenate([phrases[shorter[first]], phrases[shorter[second]][:, -1:]], axis=1)
