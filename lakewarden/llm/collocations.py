@@ -23,7 +23,7 @@ MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
 TILE = 1024
-CHUNK_WORDS = 800_000
+CHUNK_WORDS = 400_000
 # Size of the filter that tells tasks which phrases are frequent; a full one lets more pass, which costs time only.
 FILTER_BITS = 1 << 27
 BITS_PER_PHRASE = 16

@@ -14,7 +14,6 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ LEVELS = (1, 2, 4, 8)
 HASHES = 2
 BITS_PER_WORD = 8
 BLOCK_DOCS = 1024
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Search texts are sent to the executors in groups of about this size.
 GROUP_BYTES = 4 << 20
 # Odd numbers; a word's hash times each of them gives its positions.
@@ -65,26 +64,27 @@ class Block:
         self.ids: list[int | None] = []
         self.lengths: list[int] = []
         self.texts: list[bytes] = []
-        self.counts: list[Counter] = []
+        self.positions: list[np.ndarray] = []
+        self.holders: Counter = Counter()
 
     def add(self, doc_id: int | None, text: bytes, length: int, counts: Counter) -> bool:
         """Take in a document; true if the block is full."""
         self.ids.append(doc_id)
         self.lengths.append(length)
         self.texts.append(text)
-        self.counts.append(counts)
+        often = np.fromiter(counts.values(), np.int64, len(counts))
+        self.positions.append(signature_positions(counts, self.width)[often[:, None] >= LEVELS].astype(np.int32).ravel())
+        self.holders.update(dict.fromkeys(counts, 1))
         self.bytes += len(text)
         return len(self.ids) >= BLOCK_DOCS or self.bytes >= BLOCK_BYTES
 
     def row(self) -> tuple:
         bits = np.zeros((self.width, -(-len(self.ids) // 8) * 8), bool)
-        for place, counts in enumerate(self.counts):
-            often = np.fromiter(counts.values(), np.int64, len(counts))
-            bits[signature_positions(counts, self.width)[often[:, None] >= LEVELS], place] = True
-        holders = Counter(chain.from_iterable(self.counts))
+        for place, positions in enumerate(self.positions):
+            bits[positions, place] = True
         return (
             self.ids, self.lengths, self.width, np.packbits(bits, axis=1).tobytes(), self.texts,
-            [w.decode("utf-8", "replace") for w in holders], list(holders.values()))
+            [w.decode("utf-8", "replace") for w in self.holders], list(self.holders.values()))
 
 
 def signature_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
