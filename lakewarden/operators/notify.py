@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,26 +80,31 @@ def missed_notifications(catalog: DataFrame, as_of: dt.datetime = AS_OF, lookbac
     return rows.select("id", "discovered_at", age.cast("bigint").alias("age_minutes"))
 
 
-def outbox_sender(outbox_path: str, recipients: list[str]) -> bool:
-    """Default delivery: the digest rows stay in the outbox table for a mail relay to pick up."""
-    return bool(recipients)
-
-
 def notification_run(
-    catalog: DataFrame, out_dir: str, recipients: Sequence[str] = DEFAULT_RECIPIENTS,
+    catalog: DataFrame, deliveries: DataFrame, out_dir: str, recipients: Sequence[str] = DEFAULT_RECIPIENTS,
     as_of: dt.datetime = AS_OF, lookback_minutes: int = LOOKBACK_MINUTES, base_link: str = "",
-    send: Callable[[str, list[str]], bool] = outbox_sender,
 ) -> DataFrame:
-    """Digest to an outbox table, deliver, and stamp catalog rows only after delivery succeeded."""
-    spark = catalog.sparkSession
+    """Hand the digest over for sending and stamp the catalog rows whose mail was delivered.
+
+    The digest goes to ``<out_dir>/outbox``, from where a mail relay sends it;
+    ``deliveries`` records what became of each mail.  Only digest rows with a
+    successful delivery get its time and recipients in the new snapshot
+    ``<out_dir>/catalog``; the others stay open for a later run.  Without
+    recipients nothing is handed over and nothing is stamped.
+    """
     to = clean_recipients(recipients)
-    outbox = write_table(notification_digest(catalog, as_of, lookback_minutes, base_link), f"{out_dir}/outbox")
-    files = outbox.count()
-    sent = files > 0 and bool(to) and send(f"{out_dir}/outbox", to)
-    if sent:
-        marks = outbox.select("id", ntz(as_of).alias("notification_sent_at"), F.lit(to).alias("recipients"))
-        snap = write_snapshot(scrubbed_catalog(apply_notifications(catalog, marks)).drop("container"), f"{out_dir}/catalog")
-    return spark.createDataFrame([(files, to, bool(sent))], "files bigint, recipients array<string>, sent boolean")
+    digest = notification_digest(catalog, as_of, lookback_minutes, base_link)
+    if not to:
+        return digest.agg(F.count(F.lit(1)).alias("files")).select(
+            "files", F.array().cast("array<string>").alias("recipients"), F.lit(0).cast("bigint").alias("marked"), F.lit(False).alias("sent"))
+    outbox = write_table(digest, f"{out_dir}/outbox")
+    marks = write_table(mark_notified(deliveries, catalog).join(outbox.select("id"), "id", "left_semi"), f"{out_dir}/marks")
+    if not marks.isEmpty():
+        write_snapshot(scrubbed_catalog(apply_notifications(catalog, marks)).drop("container"), f"{out_dir}/catalog")
+    counts = outbox.select("id", F.lit(0).alias("marked")).union(marks.select("id", F.lit(1)))
+    marked = F.coalesce(F.sum("marked"), F.lit(0)).cast("bigint")
+    return counts.agg(F.count_if(F.col("marked") == 0).alias("files"), marked.alias("marked")).select(
+        "files", F.array(*map(F.lit, to)).alias("recipients"), "marked", (F.col("marked") > 0).alias("sent"))
 
 
 # ---- jobs over a table folder -------------------------------------------------
@@ -113,7 +118,8 @@ def mark_notified_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def notification_run_job(spark: SparkSession, root: str) -> DataFrame:
-    return notification_run(read_table(spark, root, "data_discovery"), work_dir(spark, "notification_run"))
+    return notification_run(
+        read_table(spark, root, "data_discovery"), read_table(spark, root, "mail_deliveries"), work_dir(spark, "notification_run"))
 
 
 def missed_notifications_job(spark: SparkSession, root: str) -> DataFrame:

@@ -47,12 +47,30 @@ def test_no_recipients_sends_nothing(spark, tmp_path):
     a = stored(1, "a")
     a["discovered_at"] = dt.datetime(2023, 12, 31, 23, 59)
     c = table(spark, "data_discovery", [a])
-    r = notify.notification_run(c, str(tmp_path / "run"), recipients=[" ", ""]).first()
-    assert (r["files"], r["recipients"], r["sent"]) == (1, [], False)
-    assert not (tmp_path / "run" / "catalog").exists()
-    r = notify.notification_run(c, str(tmp_path / "run2"), recipients=["x@example.org", "x@example.org"]).first()
-    assert r["sent"] and r["recipients"] == ["x@example.org"]
-    assert (tmp_path / "run2" / "catalog" / "_SUCCESS").exists()
+    mails = table(spark, "mail_deliveries", [mail(1, [1])])
+    r = notify.notification_run(c, mails, str(tmp_path / "run"), recipients=[" ", ""]).first()
+    assert tuple(r) == (1, [], 0, False)
+    assert not (tmp_path / "run").exists()
+
+
+def mail(delivery_id, ids, status="delivered", minutes=0):
+    sent_at = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=minutes)
+    return {"delivery_id": delivery_id, "discovery_ids": ids, "recipients": ["x@example.org", " "], "sent_at": sent_at, "status": status}
+
+
+def test_only_delivered_files_are_marked_and_only_once(spark, tmp_path):
+    found = [stored(i, f"f{i}") for i in range(1, 5)]
+    for f in found[:3]:
+        f["discovered_at"] = dt.datetime(2023, 12, 31, 23, 50)
+    c = table(spark, "data_discovery", found)
+    mails = table(spark, "mail_deliveries", [mail(1, [1, 4], minutes=5), mail(2, [2], "failed"), mail(3, [1, 99], minutes=3)])
+    r = notify.notification_run(c, mails, str(tmp_path / "one"), recipients=["x@example.org", "x@example.org"]).first()
+    assert tuple(r) == (3, ["x@example.org"], 1, True)
+    marked = spark.read.parquet(str(tmp_path / "one" / "catalog"))
+    sent = {x.id: x.notification_sent_at for x in marked.collect()}
+    assert sent == {1: dt.datetime(2024, 1, 1, 0, 3), 2: None, 3: None, 4: None}
+    again = notify.notification_run(marked, mails, str(tmp_path / "two")).first()
+    assert (again.files, again.marked, again.sent) == (2, 0, False)
 
 
 def test_ages_do_not_depend_on_session_zone(spark, sf001):
