@@ -29,6 +29,14 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, work_dir(df.sparkSession, name))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Arrow batches in pieces of at most ``rows`` rows, so few texts are Python objects at a time."""
     for batch in batches:

@@ -101,26 +101,28 @@ def _clustered(rows: np.ndarray, k: int) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = FIT_ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from columns ``doc_id``, ``text`` and ``lang``; rows without text or language are left out.
+    """Learn from columns ``text`` and ``lang``; rows without text or language are left out.
 
     Gram weights come from all rows.  The centroids are fitted on about
-    ``rows_per_language`` rows of each language, chosen by a hash of the id, so
-    what reaches the driver does not grow with the table.
+    ``rows_per_language`` different texts of each language, chosen by a hash of
+    the text, so what reaches the driver does not grow with the table, however
+    often ids or texts repeat.
     """
-    known = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
+    known = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
     weights = _gram_weights(known)
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
+    texts = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    sizes = {r.lang: max(1, r.texts) for r in texts.collect()}  # one row per language
     if not sizes:
         return LanguageModel((), np.zeros((0, DIMENSIONS), np.float32), weights, 0.0)
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, rows_per_language / n))])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
+    drawn = known.where(F.pmod("hash", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40)).dropDuplicates(["lang", "hash"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             vectors = [np.minimum(gram_counts(t), 65535).astype(np.uint16).tobytes() for t in part.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array(vectors, pa.binary())], ["lang", "counts"])
 
-    sample = known.where(drawn).select("text", "lang").mapInArrow(run, "lang string, counts binary").toArrow()
+    sample = drawn.select("text", "lang").mapInArrow(run, "lang string, counts binary").toArrow()
     names = np.array(sample.column("lang").to_pylist(), dtype=object)
     counts = np.array([np.frombuffer(b, np.uint16) for b in sample.column("counts").to_pylist()]).reshape(-1, DIMENSIONS)
     languages, centroids, least = [], [], []

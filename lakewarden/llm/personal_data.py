@@ -22,7 +22,8 @@ from lakewarden.llm.frames import corpus_table
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.2
 
-SPAN = "struct<start:bigint,end:bigint,found:string>"
+SPANS = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
+BYTE_ORDER_MARK = bytearray(b"\x00\x00\xfe\xff")
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -96,36 +97,42 @@ KINDS = (
 )
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """All matches in order with their places in characters (from 0, end exclusive)."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    steps = F.filter(F.arrays_zip(found.alias("found"), between.alias("gap")), lambda s: s["found"].isNotNull())
-    none = F.array().cast(f"array<{SPAN}>")
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + F.length(step["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), step["found"].alias("found")).cast(SPAN)
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    spans = F.aggregate(steps, start, add, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(none)
+def _running(values: Column, count: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of ``count`` values: each pass reaches twice as far back as the one before."""
+    reaches = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda back: back < count)
+    return F.aggregate(reaches, values, lambda now, back: F.transform(
+        now, lambda value, i: F.when(i < back, value).otherwise(combine(F.get(now, i - back), value))))
 
 
 def _scored(text: Column, kind: Kind) -> Column:
-    def near(span: Column) -> Column:
-        before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        around = F.concat_ws(
-            " ", F.substr(text, (before + 1).cast("int"), (span["start"] - before).cast("int")),
-            F.substr(text, (span["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS)))
-        bonus = F.when(F.lower(around).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
-        return F.struct(
-            F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-            (F.lit(kind.score) + bonus).alias("score"))
+    """Valid matches of one kind with their places in characters (from 0, end exclusive).
 
-    return F.transform(F.filter(_located(text, kind.pattern), lambda s: kind.valid(s["found"])), near)
+    Places and context come from the pieces of text between matches, so the
+    work grows with the length of the text, not with length times matches.
+    """
+    def spans(found: Column, gaps: Column) -> Column:
+        def scored(match: Column) -> Column:
+            i = match["i"]
+            before = F.right(F.concat_ws(" ", F.get(gaps, i - 1), F.get(gaps, i)), F.lit(CONTEXT_CHARS))
+            after = F.left(F.concat_ws(" ", F.get(gaps, i + 1), F.get(gaps, i + 2)), F.lit(CONTEXT_CHARS))
+            bonus = F.when(F.lower(F.concat_ws(" ", before, after)).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
+            return F.struct(
+                F.lit(kind.name).alias("kind"), (match["end"] - F.length(match["found"])).alias("start"),
+                match["end"].alias("end"), (F.lit(kind.score) + bonus).alias("score"))
+
+        steps = F.transform(found, lambda m, i: (F.length(F.get(gaps, i)) + F.length(m)).cast("bigint"))
+        ends = _running(steps, F.size(found), lambda a, b: a + b)
+        matches = F.transform(ends, lambda end, i: F.struct(end.alias("end"), i.alias("i"), F.get(found, i).alias("found")))
+        return F.transform(F.filter(matches, lambda m: kind.valid(m["found"])), scored)
+
+    return _bound(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, _bound(F.split(text, kind.pattern, -1), lambda gaps: spans(found, gaps))
+    ).otherwise(F.array().cast(SPANS)))
 
 
 def personal_data_spans(text: Column) -> Column:
@@ -145,20 +152,28 @@ def without_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.col(text_col)
 
-    def add(done: Column, span: Column) -> Column:
-        cut = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        name = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(cut, name))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def masked(spans: Column, reached: Column, signs: Column) -> Column:
+        def cut(start: Column, length: Column) -> Column:
+            part = F.substr(signs, (start * 4 + 1).cast("int"), (length * 4).cast("int"))
+            return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), part), "UTF-32")
+
+        def part(span: Column, i: Column) -> Column:
+            start = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            named = F.concat(cut(start, span["start"] - start), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] >= start, named).otherwise("")
+
+        last = F.element_at(reached, -1)
+        return F.concat(F.array_join(F.transform(spans, part), ""), cut(last, F.octet_length(signs) / 4 - last))
 
-    def joined(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substr(text, (done["at"] + 1).cast("int")))
+    def clean(found: Column) -> Column:
+        # A span's place comes first so that the array sorts by place.
+        placed = F.array_sort(F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+        ends = lambda spans: _running(F.transform(spans, lambda s: s["end"]), F.size(spans), F.greatest)
+        # Four bytes for each character: any part can be cut out without reading the text before it.
+        return F.when(F.size(found) > 0, _bound(placed, lambda spans: _bound(ends(spans), lambda reached: _bound(
+            F.encode(text, "UTF-32"), lambda signs: masked(spans, reached, signs))))).otherwise(text)
 
-    # A span's place comes first so that the array sorts by place.
-    spans = F.transform(F.col("_spans"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.when(F.size("_spans") > 0, F.aggregate(F.array_sort(spans), start, add, joined)).otherwise(text)
-    return docs.withColumn("_spans", personal_data_spans(text)).withColumn(text_col, clean).drop("_spans")
+    return docs.withColumn(text_col, _bound(personal_data_spans(text), clean))
 
 
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm.frames import corpus_table
+from lakewarden.llm.frames import corpus_table, free_name
 from lakewarden.operators.ordered import global_position
 from lakewarden.session import ensure_checkpoint_dir
 
@@ -63,15 +63,17 @@ def shuffled_shards(df: DataFrame, order: list[str], shards: int, seed: int = SE
     Rows are numbered by the ``order`` columns (nulls first), which should tell
     rows apart; fully equal rows may swap places.  Shard sizes differ by at most
     one row.  The same rows and seed give the same shards however the input is
-    split into files.  An empty table stays empty.
+    split into files.  An empty table stays empty.  Columns that already have
+    one of the two names are replaced.
     """
     ensure_checkpoint_dir(df.sparkSession)
     total = df.count()
-    marked = df.withColumn("_tie", F.monotonically_increasing_id())  # lets even equal rows spread over tasks
-    numbered = global_position(marked, [F.col(c) for c in [*order, "_tie"]], "_number").withColumn("_number", F.col("_number") - 1)
-    return shuffled_places(numbered, "_number", total, "_place", seed).select(
-        *df.columns, (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / F.lit(shards)).cast("bigint").alias("slot"))
+    tie, number, place = (free_name(df, name) for name in ("_tie", "_number", "_place"))
+    marked = df.withColumn(tie, F.monotonically_increasing_id())  # lets even equal rows spread over tasks
+    numbered = global_position(marked, [F.col(c) for c in [*order, tie]], number).withColumn(number, F.col(number) - 1)
+    return shuffled_places(numbered, number, total, place, seed).select(
+        *[c for c in df.columns if c.lower() not in ("shard", "slot")], (F.col(place) % shards).cast("int").alias("shard"),
+        F.floor(F.col(place) / F.lit(shards)).cast("bigint").alias("slot"))
 
 
 def document_shards_job(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:

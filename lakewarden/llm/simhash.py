@@ -96,14 +96,14 @@ def near_duplicate_groups(
     """One row for each row of ``docs``: ``doc_id``, ``fingerprint``, ``text_hash``, ``component_id``, ``keep_hash``.
 
     ``component_id`` is the smallest id that can be reached over links of at
-    most two differing bits; (``component_id``, ``keep_hash``) names the one
+    most two differing bits, null only if no row of the group has an id; (``component_id``, ``keep_hash``) names the one
     row that represents the group, ``text_hash`` being each row's own part of
     that name.  Null and wordless texts share fingerprint 0.  Rows that repeat
     an id are separate rows.  An empty table gives an empty table.
     """
     prints = kept_table(fingerprints(docs, words, id_col, text_col), "fingerprints")
     distinct = kept_table(
-        prints.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")), "distinct-fingerprints")
+        prints.groupBy("fingerprint").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first")), "distinct-fingerprints")
     roots = connected_components(near_links(distinct.select("fingerprint")), "fingerprint", "other")
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm.frames import corpus_table, slices
+from lakewarden.llm.frames import corpus_table, kept_table, slices
 from lakewarden.llm.language import held_out
 
 FEATURES = 1 << 20
 GRAM = 5
 KNOWN_WORDS = 400_000
+LONGEST_KNOWN = 40
 FIT_ROWS = 12_000
 MIN_ROWS_PER_FEATURE = 3
 PRIOR_ROWS = 5.0
@@ -33,6 +34,7 @@ STEP = 0.1
 RIDGE = 1e-4
 SWAP_PENALTY = 1.0
 THRESHOLD = 0.3
+FEATURED = "hash bigint, toxic bigint, features array<int>, swapped array<int>"
 
 # Names of groups; inside a line they can stand for one another in a sentence.
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
@@ -61,10 +63,12 @@ class WordFeatures(dict):
             marked = f"<{word}>"
             pieces = {marked, *(marked[i:i + GRAM] for i in range(len(marked) - GRAM + 1))}
             found.update(crc32(p.encode("utf-8", "replace")) % FEATURES for p in pieces)
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[raw] = known = tuple(found)
-        return known
+        features = tuple(found)
+        if len(raw) <= LONGEST_KNOWN:  # longer ones seldom come back and could fill the memory
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[raw] = features
+        return features
 
     def of(self, words: set[str]) -> np.ndarray:
         """The features of a set of words, each once, in rising order."""
@@ -112,37 +116,25 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, rate: float, rows: int) -> n
     return np.maximum(0, np.abs(odds) / np.sqrt(1 / toxic + 1 / clean) - CHANCE)
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[int, np.ndarray]], penalty: float) -> ToxicityModel:
-    """Fit by full-batch gradient steps with a step size per feature.
+def train(
+    rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[int, np.ndarray]], penalty: float, scale: np.ndarray,
+) -> tuple[np.ndarray, float]:
+    """Weights of the features and the bias, by full-batch gradient steps with a step size per feature.
 
     ``pairs`` holds (row number, features of that row with group names
     swapped).  Features are scaled by how clearly the classes use them
     differently, which keeps chance words of a small training set out.
     """
-    flat = np.concatenate(rows) if rows else np.zeros(0, np.int32)
-    seen = np.bincount(flat, minlength=FEATURES)
-    used = np.flatnonzero(seen >= MIN_ROWS_PER_FEATURE)
-    if not len(used) or labels.min() == labels.max():
-        rate = (labels.sum() + 0.5) / (len(labels) + 1)
-        return ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(rate / (1 - rate))))
-    def compact(all_rows: list[np.ndarray]) -> list[np.ndarray]:
-        return [p[p >= 0] for p in (place[r] for r in all_rows)]
-
-    toxic = np.bincount(np.concatenate([r for r, y in zip(rows, labels) if y]), minlength=FEATURES)[used]
-    scale = _evidence(toxic, seen[used] - toxic, labels.mean(), len(labels))
-    used, scale = used[scale > 0], scale[scale > 0]  # the others could never get a weight
-    place = np.full(FEATURES, -1, np.int64)
-    place[used] = np.arange(len(used))
-    real = _Rows(compact(rows), scale)
+    real = _Rows(rows, scale)
     first = np.array([i for i, _ in pairs], np.int64)
-    other = _Rows(compact([f for _, f in pairs]), scale)
-    weights, bias = np.zeros(len(used)), float(np.log(labels.mean() / (1 - labels.mean())))
-    grown, grown_bias = np.full(len(used), 1e-8), 1e-8
+    other = _Rows([f for _, f in pairs], scale)
+    weights, bias = np.zeros(len(scale)), float(np.log(labels.mean() / (1 - labels.mean())))
+    grown, grown_bias = np.full(len(scale), 1e-8), 1e-8
     for _ in range(PASSES):
         z = real.times(weights)
         slope = (1 / (1 + np.exp(-np.clip(z + bias, -30, 30))) - labels) / len(labels)
         bias_slope = slope.sum()
-        down = np.zeros(len(used))
+        down = np.zeros(len(scale))
         if len(first):
             gap = 2 * penalty * (z[first] - other.times(weights)) / len(first)
             np.add.at(slope, first, gap)
@@ -152,44 +144,82 @@ def train(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[int, np.
         grown_bias += bias_slope**2
         weights -= STEP * step / np.sqrt(grown)
         bias -= STEP * bias_slope / np.sqrt(grown_bias)
-    full = np.zeros(FEATURES, np.float32)
-    full[used] = weights * scale
-    return ToxicityModel(full, bias)
+    return weights * scale, bias
 
 
-def fit_toxicity(
-    labelled: DataFrame, fit_rows: int = FIT_ROWS, terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    penalty: float = SWAP_PENALTY,
-) -> ToxicityModel:
-    """Learn from columns ``doc_id``, ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
-
-    About ``fit_rows`` rows, chosen by a hash of the id, are used, so what
-    reaches the driver does not grow with the table.  Without labels every
-    text scores one half.
-    """
-    known = labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("bigint").alias("toxic"))
-    share = fit_rows / max(1, known.count())
+def _featured(texts: DataFrame, terms: Sequence[Sequence[str]]) -> DataFrame:
+    """``hash``, ``toxic``, the features of each text and those after a swap of group names (null if it names none)."""
     swaps = _swaps(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = WordFeatures()
         for part in slices(batches):
-            words = [set((t or "").split()) for t in part.column(1).to_pylist()]
+            words = [set(t.split()) for t in part.column(2).to_pylist()]
             changed = [_swapped(w, swaps) for w in words]
             yield pa.RecordBatch.from_arrays([
-                part.column(0), part.column(2), pa.array([features.of(w) for w in words], pa.list_(pa.int32())),
+                part.column(0), part.column(1), pa.array([features.of(w) for w in words], pa.list_(pa.int32())),
                 pa.array([None if c is None else features.of(c) for c in changed], pa.list_(pa.int32())),
-            ], ["doc_id", "toxic", "features", "swapped"])
-
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = drawn.mapInArrow(run, "doc_id bigint, toxic bigint, features array<int>, swapped array<int>").toArrow()
-    if not rows.num_rows:
-        return ToxicityModel(np.zeros(FEATURES, np.float32), 0.0)
-    rows = rows.sort_by("doc_id")
-    vectors = rows.column("features").to_numpy()
-    swapped = rows.column("swapped").to_numpy()
-    pairs = [(i, s) for i, s in enumerate(swapped) if s is not None]
-    return train(list(vectors), rows.column("toxic").to_numpy().astype(float), pairs, penalty)
+            ], ["hash", "toxic", "features", "swapped"])
+
+    return texts.select("hash", "toxic", "text").mapInArrow(run, FEATURED)
+
+
+def _renumbered(rows: DataFrame, used: np.ndarray) -> DataFrame:
+    """The same rows with only the ``used`` features, numbered by their place among them."""
+    place = np.full(FEATURES, -1, np.int32)
+    place[used] = np.arange(len(used))
+    shared = rows.sparkSession.sparkContext.broadcast(place)  # as long as the feature space, whatever the corpus
+
+    def kept(features: np.ndarray | None) -> np.ndarray | None:
+        if features is None:
+            return None
+        found = shared.value[features]
+        return found[found >= 0]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            lists = [pa.array(map(kept, part.column(c).to_numpy(zero_copy_only=False)), pa.list_(pa.int32())) for c in (2, 3)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists], part.schema.names)
+
+    return rows.mapInArrow(run, FEATURED)
+
+
+def fit_toxicity(
+    labelled: DataFrame, fit_rows: int = FIT_ROWS, terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
+    penalty: float = SWAP_PENALTY,
+) -> ToxicityModel:
+    """Learn from columns ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
+
+    About ``fit_rows`` different texts, chosen by a hash of the text, are used;
+    copies count as one text with the label that most of them have.  The tasks
+    choose the features that tell the classes apart, and only those of each
+    text reach the driver.  Without labels every text scores one half.
+    """
+    known = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("bigint").alias("toxic"))
+    known = known.withColumn("hash", F.xxhash64("text"))
+    share = fit_rows / max(1, known.agg(F.approx_count_distinct("hash")).first()[0])
+    drawn = known.where(F.pmod("hash", F.lit(1 << 40)) < share * (1 << 40)).groupBy("hash").agg(
+        F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("bigint").alias("toxic"))
+    rows = kept_table(_featured(drawn, terms), "toxicity-features")
+
+    total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    rate = (toxic + 0.5) / (total + 1)
+    plain = ToxicityModel(np.zeros(FEATURES, np.float32), float(np.log(rate / (1 - rate))))
+    if toxic in (0, total):
+        return plain
+    seen = rows.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).where(F.col("n") >= MIN_ROWS_PER_FEATURE)
+    used, n, with_toxic = (c.to_numpy() for c in seen.toArrow().sort_by("feature").columns)  # one row per feature at most
+    scale = _evidence(with_toxic, n - with_toxic, toxic / total, total)
+    used, scale = used[scale > 0], scale[scale > 0]  # the others could never get a weight
+    if not len(used):
+        return plain
+    found = _renumbered(rows, used).toArrow().sort_by("hash")
+    pairs = [(i, s) for i, s in enumerate(found.column("swapped").to_numpy()) if s is not None]
+    weights, bias = train(list(found.column("features").to_numpy()), found.column("toxic").to_numpy().astype(float), pairs, penalty, scale)
+    full = np.zeros(FEATURES, np.float32)
+    full[used] = weights
+    return ToxicityModel(full, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -56,6 +56,12 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_a_missing_id_does_not_name_its_group(spark):
+    rows = [(None, "some words here", "x"), (4, "some words here", "y"), (2, "some words here", "z"), (None, "quite another text", "x")]
+    groups = simhash.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 2), (2, 2), (4, 2)]
+
+
 def plain_alignment(item, passage):
     h = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, a in enumerate(item, 1):

@@ -28,6 +28,13 @@ def test_shards_are_equal_and_do_not_depend_on_partitions(spark):
     assert sharding.shuffled_shards(df.where("false"), ["doc_id"], 8).count() == 0
 
 
+def test_shards_of_a_table_with_clashing_names(spark):
+    df = spark.createDataFrame([(i, f"t{i}", "old", i) for i in range(10)], "doc_id bigint, _tie string, Shard string, _number bigint")
+    got = sharding.shuffled_shards(df, ["doc_id"], 3)
+    assert got.columns == ["doc_id", "_tie", "_number", "shard", "slot"]
+    assert sorted((r.doc_id, r._tie, r._number) for r in got.collect()) == [(i, f"t{i}", i) for i in range(10)]
+
+
 ODD_TEXTS = ["", " ", "a  b", " a b ", "a\n b\n\n  c", "it's 12 o'clock", "é ü 中文 🎉 x", "a<|endoftext|>b c", "a  b", "tab\t x", "x" * 5000]
 
 

@@ -45,3 +45,20 @@ def test_no_labels_give_one_half(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, toxic int")
     model = toxicity.fit_toxicity(none)
     assert model.bias == 0 and not np.any(model.weights)
+
+
+def test_repeated_and_missing_ids_do_not_change_what_is_learned(spark):
+    texts = [(f"der hund {i} und die katze", "de") for i in range(300)] + [(f"the dog {i} and the cat", "en") for i in range(300)]
+    texts += [("le chien et le chat", "fr")] * 2000
+    for doc_id in (7, None):
+        docs = spark.createDataFrame([(doc_id, t, lang, 0) for t, lang in texts], "doc_id bigint, text string, lang string, toxic int")
+        model = language.fit_languages(docs, rows_per_language=20)
+        assert set(model.languages) == {"de", "en", "fr"}
+        asked = spark.createDataFrame([(1, "die katze und der hund"), (2, "le chat et le chien")], "doc_id bigint, text string")
+        assert [r.lang_pred for r in language.predict_languages(asked, model).orderBy("doc_id").collect()] == ["de", "fr"]
+        assert not np.any(toxicity.fit_toxicity(docs, fit_rows=20).weights)
+
+
+def test_long_words_are_not_kept_in_memory():
+    features = toxicity.WordFeatures()
+    assert len(features.of({"x" * 5000, "short"})) > 1 and list(features) == ["short"]

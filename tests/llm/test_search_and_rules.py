@@ -53,6 +53,42 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert all(r.text == r.wanted for r in personal_data.without_personal_data(df).collect())
 
 
+def plain_spans(text):
+    """The four basic kinds by Python's own patterns: leftmost matches, checked afterwards."""
+    count = lambda m: len(re.sub("[^0-9]", "", m))
+    luhn = lambda m: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(re.sub("[^0-9]", "", m)))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= count(m) <= 19 and luhn(m)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= count(m) <= 15),
+    }
+    return [(k, *m.span()) for k, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def masked(text, spans):
+    out, at = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if start >= at:
+            out += [text[at:start], f"<{kind.upper()}>"]
+        at = max(at, end)
+    return "".join(out) + text[at:]
+
+
+def test_spans_and_masks_equal_plain_patterns_on_random_texts(spark):
+    rng = np.random.default_rng(5)
+    # Invented pieces of addresses and numbers, in any order.
+    pieces = ["a.b@x.org", "@", ".", " ", "10.0.0.7", "4111 1111 1111 1111", "+49 (30) 1234-567", "é", "\ufeff", "🎉 mail ", "255.1.2.3.4", "12", "-", "x", "\n"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 40))) for _ in range(400)] + ["".join(rng.choice(pieces, 20_000))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = df.select("doc_id", personal_data.personal_data_spans(F.col("text")).alias("spans")).collect()
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(df).collect()}
+    for r in found:
+        spans = [(s.kind, s.start, s.end) for s in r.spans if s.kind != "iban"]
+        assert spans == plain_spans(texts[r.doc_id])
+        assert clean[r.doc_id] == masked(texts[r.doc_id], [(s.kind, s.start, s.end) for s in r.spans])
+
+
 def test_url_rules(spark):
     rules = [*url_rules.SITE_RULES, *url_rules.PATTERNS, url_rules.UrlRule("shop.*/sale", "block")]
     cases = {
