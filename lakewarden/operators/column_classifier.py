@@ -96,7 +96,9 @@ def pii_column_classifier(samples: DataFrame, labelled: DataFrame) -> DataFrame:
     documents = profile_columns(profiled_samples(samples), ("json", "parquet"))
     names = documents.select(*SAMPLE_KEY, "ordinal", "name", F.array().cast("array<string>").alias("values"))
     found = classified_columns(csv_cells(samples).unionByName(names), fit_column_classifier(labelled))
-    return found.drop("values").where(F.size("predicted_types") > 0)
+    # A plain filter would be moved below the prediction and repeat it several times for each column.
+    judged = F.array(F.struct("predicted_types", "confidence"))
+    return found.select(*SAMPLE_KEY, "ordinal", "name", F.inline(F.filter(judged, lambda c: F.size(c["predicted_types"]) > 0)))
 
 
 def pii_column_classifier_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Columns are judged by name and values, as learned from labelled columns."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def test_names_and_values_count(spark, labelled):
     assert got == {("a.csv", "note"): ["Email"], ("b.json", "phone"): ["PhoneNumber"]}
 
 
+def test_columns_are_not_judged_again_to_filter_them(spark, labelled, capsys):
+    pii_column_classifier(table(spark, "file_samples", [sample("a.csv", b"note\n1\n")]), labelled.limit(200)).explain()
+    plan = capsys.readouterr().out
+    assert "UDF(" in plan and not re.search(r"Filter [^\n]*UDF\(", plan)
+
+
 def test_odd_columns(spark, labelled):
     rows = spark.createDataFrame([(None, [None, ""]), ("", []), ("x" * 5000, ["7" * 5000])], "name string, values array<string>")
     assert classified_columns(rows, fit_column_classifier(labelled)).count() == 3
