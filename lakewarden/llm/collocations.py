@@ -134,6 +134,17 @@ def frequent_phrases(ranks: np.ndarray, length: int, known: np.ndarray | None) -
     return phrases, counts
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**31 in few bytes: all lowest bytes first, then all second ones, and so on, compressed."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8].to_pybytes(), "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 # ---- the corpus ---------------------------------------------------------------
 
 def word_chunks(docs: DataFrame, lang: Column, text: Column) -> DataFrame:
@@ -150,11 +161,15 @@ def word_chunks(docs: DataFrame, lang: Column, text: Column) -> DataFrame:
             numbers, texts = open_chunks.pop(lang)
             made += 1
             found = np.concatenate(texts)
-            words = [w.decode() for w in numbers][1:]
             counts = np.bincount(found, minlength=len(numbers))[1:]
+            order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which take few bytes
+            place = np.zeros(len(numbers), np.int32)
+            place[order + 1] = np.arange(1, len(numbers))
+            words, counts = list(numbers)[1:], counts[order]
+            words = [words[i].decode() for i in order.tolist()]
             return pa.RecordBatch.from_arrays(
                 [pa.array([made]), pa.array([lang]), pa.array([words], pa.list_(pa.string())),
-                 pa.array([counts], pa.list_(pa.int64())), pa.array([found.astype("<i4").tobytes()])],
+                 pa.array([counts], pa.list_(pa.int64())), pa.array([packed(place[found])])],
                 ["chunk", "lang", "words", "counts", "numbers"])
 
         sizes: dict[str, int] = {}
@@ -180,12 +195,12 @@ def ranked_chunks(chunks: DataFrame, entries: DataFrame, words: DataFrame) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for numbers, known, ranks in zip(*(batch.column(i) for i in range(3))):
-                numbers = np.frombuffer(numbers.as_buffer(), "<i4")
+                numbers = unpacked(numbers.as_buffer())
                 rank = np.zeros(int(numbers.max(initial=0)) + 1, "<i4")
                 rank[known.values.to_numpy()] = ranks.values.to_numpy()
                 found = rank[numbers]
                 kept = (found > 0) | np.append(found[1:] > 0, False)  # one gap is as good as many
-                yield pa.RecordBatch.from_arrays([pa.array([np.append(found[kept], 0).astype("<i4").tobytes()])], ["ranks"])
+                yield pa.RecordBatch.from_arrays([pa.array([packed(np.append(found[kept], 0))])], ["ranks"])
 
     return chunks.select("chunk", "numbers").join(known, "chunk").select("numbers", "known", "ranks").mapInArrow(run, "ranks binary")
 
@@ -197,7 +212,7 @@ def counted_phrases(ranked: DataFrame, length: int, known: np.ndarray | None, mi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ranks in batch.column(0):
-                phrases, counts = frequent_phrases(np.frombuffer(ranks.as_buffer(), "<i4"), length, shared.value)
+                phrases, counts = frequent_phrases(unpacked(ranks.as_buffer()), length, shared.value)
                 wide = np.zeros((len(phrases), MAX_WORDS), np.int64)
                 wide[:, :length] = phrases
                 columns = [wide[:, 0] << 32 | wide[:, 1], wide[:, 2] << 32 | wide[:, 3], wide[:, 4].astype(np.int32), counts]

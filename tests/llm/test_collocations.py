@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from lakewarden.llm import collocations as c
 
@@ -40,6 +42,15 @@ def test_pairs_are_counted_once_whatever_the_tile():
         assert (a[place] == first).all() and (b[place] == second).all()
 
 
+def test_numbers_of_words_are_kept_in_few_bytes(spark):
+    for numbers in (np.zeros(0, np.int32), np.array([0, 1, 255, 256, 70_000, 2**31 - 1], np.int32)):
+        assert c.unpacked(pa.py_buffer(c.packed(numbers))).tolist() == numbers.tolist()
+    rng = random.Random(3)
+    text = " ".join(f"w{int(rng.paretovariate(0.8)) % 5000}" for _ in range(20_000))
+    chunks = c.word_chunks(spark.createDataFrame([("en", text)], "lang string, text string"), F.col("lang"), F.col("text"))
+    assert chunks.agg(F.sum(F.length("numbers"))).first()[0] < 2 * 20_000
+
+
 def test_collocations_equal_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(c, "CHUNK_WORDS", 3000)
     rng = random.Random(5)
