@@ -184,19 +184,30 @@ def _renumbered(rows: DataFrame, used: np.ndarray) -> DataFrame:
     return rows.mapInArrow(run, FEATURED)
 
 
+def labelled_texts(texts: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """``hash``, ``text`` and ``toxic`` of every text with a label; ``labels`` has them by ``doc_id`` if ``texts`` has none.
+
+    The hash is taken before the labels are joined, so steps that need no text move none.
+    """
+    text = F.coalesce("text", F.lit(""))
+    hashed = texts.select("toxic" if labels is None else "doc_id", text.alias("text"), F.xxhash64(text).alias("hash"))
+    known = hashed if labels is None else hashed.join(labels, "doc_id")
+    return known.where("toxic is not null").select("hash", "text", F.col("toxic").cast("bigint").alias("toxic"))
+
+
 def fit_toxicity(
-    labelled: DataFrame, fit_rows: int = FIT_ROWS, terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    penalty: float = SWAP_PENALTY,
+    texts: DataFrame, fit_rows: int = FIT_ROWS, terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
+    penalty: float = SWAP_PENALTY, labels: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from columns ``text`` and ``toxic`` (0 or 1; rows without a label are left out).
 
+    ``toxic`` can also come from ``labels``, by ``doc_id``.
     About ``fit_rows`` different texts, chosen by a hash of the text, are used;
     copies count as one text with the label that most of them have.  The tasks
     choose the features that tell the classes apart, and only those of each
     text reach the driver.  Without labels every text scores one half.
     """
-    known = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("bigint").alias("toxic"))
-    known = known.withColumn("hash", F.xxhash64("text"))
+    known = labelled_texts(texts, labels)
     share = fit_rows / max(1, known.agg(F.approx_count_distinct("hash")).first()[0])
     drawn = known.where(F.pmod("hash", F.lit(1 << 40)) < share * (1 << 40)).groupBy("hash").agg(
         F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("bigint").alias("toxic"))
@@ -240,6 +251,6 @@ def document_toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, by a model that never saw the labels of the held-out quarter."""
     docs, labels = corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels")
     learnable = labels.where(~F.coalesce(held_out(), F.lit(False))).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(learnable, "doc_id"))
+    model = fit_toxicity(docs, labels=learnable)
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

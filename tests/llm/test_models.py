@@ -1,6 +1,7 @@
 """Language and toxicity models on the document tables' held-out quarter and on odd rows."""
 
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -41,6 +42,16 @@ def test_group_names_lose_weight_when_swaps_are_penalised(spark):
     assert fair[1] < plain[1] and fair[3] > 0.8 and 0 <= fair[2] <= 1
 
 
+def test_texts_are_counted_without_moving_them(spark, capsys):
+    texts = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "doc_id bigint, toxic int")
+    known = toxicity.labelled_texts(texts, labels.hint("merge"))
+    assert sorted((r.text, r.toxic) for r in known.collect()) == [("", 0), ("a", 1)]
+    known.agg(F.approx_count_distinct("hash")).explain("formatted")
+    moved = re.findall(r"Exchange\s+Input \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) >= 2 and not any("text#" in columns for columns in moved)
+
+
 def test_no_labels_give_one_half(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, toxic int")
     model = toxicity.fit_toxicity(none)
