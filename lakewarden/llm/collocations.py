@@ -3,7 +3,8 @@
 Words get numbers by frequency.  Pairs of numbers lie in square tiles: tiles
 that hold many pairs are counted in place, in an array with one cell for each
 possible pair, the others by sorting.  Longer phrases are pairs of shorter
-ones, which are numbered and counted in the same way, length by length.
+ones, which are numbered and counted in the same way, length by length.  The
+counts of many texts meet in sorted, compressed groups of phrases.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ MIN_COUNT = 100
 TOP = 2000
 TILE = 1024
 CHUNK_WORDS = 400_000
+# Distinct phrases that a task sums up before it hands them on, and words of the corpus for each group of phrases.
+PHRASES_AT_ONCE = 1_000_000
+GROUP_WORDS = 4_000_000
 # Size of the filter that tells tasks which phrases are frequent; a full one lets more pass, which costs time only.
 FILTER_BITS = 1 << 27
 BITS_PER_PHRASE = 16
@@ -33,7 +37,6 @@ _BYTES = bytes(
     b + 32 if 0x41 <= b <= 0x5A else 0x20 if b == 0x09 else 0x0A if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 
 CHUNK_SCHEMA = "chunk bigint, lang string, words array<string>, counts array<bigint>, numbers binary"
-PHRASE_SCHEMA = "head bigint, middle bigint, last int, n bigint"
 
 
 # ---- counting inside a task ---------------------------------------------------
@@ -107,6 +110,12 @@ def filter_positions(phrases: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([mixed & np.uint64(bits - 1), (mixed * np.uint64(0xC4CEB9FE1A85EC53)) >> np.uint64(65 - bits.bit_length())]).astype(np.int64)
 
 
+def passes(phrases: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each phrase may be in the filter ``known``; false only for those that are not."""
+    positions = filter_positions(phrases, len(known) * 8)
+    return ((known[positions >> 3] >> (positions & 7).astype(np.uint8)) & 1).all(axis=0).astype(bool)
+
+
 def frequent_phrases(ranks: np.ndarray, length: int, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct phrases of ``length`` words (rows of ranks) and how often each occurs.
 
@@ -121,8 +130,7 @@ def frequent_phrases(ranks: np.ndarray, length: int, known: np.ndarray | None) -
     phrases = np.stack([word[first], word[second]], axis=1)
     for size in range(3, length + 1):
         if size == length:
-            positions = filter_positions(phrases, len(known) * 8)
-            passed = ((known[positions >> 3] >> (positions & 7).astype(np.uint8)) & 1).all(axis=0)
+            passed = passes(phrases, known)
             at, place = at[passed[place]], place[passed[place]]
         follows = np.flatnonzero(at[1:] == at[:-1] + 1)
         numbers = by_frequency(place)
@@ -145,6 +153,46 @@ def unpacked(data: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
+def summed(phrases: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct phrases (rows of word ranks) in order, and the sums of their counts."""
+    wide = phrases.astype(np.int64)
+    keys = [wide[:, i] << 32 | wide[:, i + 1] if i + 1 < wide.shape[1] else wide[:, i] for i in range(0, wide.shape[1], 2)]
+    order = np.lexsort(keys[::-1])
+    phrases, new = phrases[order], np.arange(len(order)) == 0
+    for key in keys:
+        new[1:] |= np.diff(key[order]) != 0
+    return phrases[new], np.add.reduceat(counts[order], np.flatnonzero(new)) if len(order) else counts
+
+
+def group_shift(phrases: np.ndarray, groups: int) -> np.ndarray:
+    """A number below ``groups`` for each phrase, the same for all that differ in their last word only."""
+    return filter_positions(phrases[:, :-1], 1 << 32)[0] % groups
+
+
+def grouped_phrases(phrases: np.ndarray, counts: np.ndarray, groups: int) -> Iterator[tuple[int, bytes]]:
+    """Distinct phrases in order, dealt evenly to ``groups`` groups, each in few bytes.
+
+    The last words of phrases that begin alike lie ``groups`` ranks apart within a group, so only the quotient is kept.
+    """
+    group = (group_shift(phrases, groups) + phrases[:, -1]) % groups
+    order = np.argsort(group, kind="stable")
+    columns = np.concatenate([phrases[order].T, counts[order][None]])
+    columns[-2] //= groups
+    held, starts = np.unique(group[order], return_index=True)
+    for number, part in zip(held.tolist(), np.split(columns, starts[1:], axis=1)):
+        part[0, 1:] = np.diff(part[0])
+        yield number, packed(part.ravel())
+
+
+def ungrouped_phrases(data: pa.Buffer, group: int, groups: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases and counts that ``grouped_phrases`` put into ``data``."""
+    columns = unpacked(data).reshape(length + 1, -1)
+    columns[0] = np.cumsum(columns[0])
+    phrases = columns[:-1].T
+    phrases[:, -1] = phrases[:, -1] * groups + (group - group_shift(phrases, groups)) % groups
+    return phrases, columns[-1].astype(np.int64)
+
+
 # ---- the corpus ---------------------------------------------------------------
 
 def word_chunks(docs: DataFrame, lang: Column, text: Column) -> DataFrame:
@@ -189,7 +237,15 @@ def word_chunks(docs: DataFrame, lang: Column, text: Column) -> DataFrame:
 
 def ranked_chunks(chunks: DataFrame, entries: DataFrame, words: DataFrame) -> DataFrame:
     """The chunks with global word ranks in place of their own numbers, 0 for rare words."""
-    known = entries.join(words.select("lang", "word", "rank"), ["lang", "word"]).groupBy("chunk").agg(
+    code = F.xxhash64("lang", "word")
+    frequent = entries.sparkSession.sparkContext.broadcast(phrase_filter(words.select(F.array(code).alias("phrase")), words.count()))
+
+    @F.pandas_udf("boolean")
+    def may_be_frequent(codes: pd.Series) -> pd.Series:
+        return pd.Series(passes(codes.to_numpy()[:, None], frequent.value))
+
+    # Most words are rare: those that the filter knows to be need not move.
+    known = entries.where(may_be_frequent(code)).join(words.select("lang", "word", "rank"), ["lang", "word"]).groupBy("chunk").agg(
         F.collect_list("number").alias("known"), F.collect_list("rank").alias("ranks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,23 +261,38 @@ def ranked_chunks(chunks: DataFrame, entries: DataFrame, words: DataFrame) -> Da
     return chunks.select("chunk", "numbers").join(known, "chunk").select("numbers", "known", "ranks").mapInArrow(run, "ranks binary")
 
 
-def counted_phrases(ranked: DataFrame, length: int, known: np.ndarray | None, min_count: int) -> DataFrame:
-    """Phrases of ``length`` words that occur ``min_count`` times or more: ``phrase`` (array of ranks) and ``n``."""
+def counted_phrases(ranked: DataFrame, length: int, known: np.ndarray | None, min_count: int, groups: int) -> DataFrame:
+    """Phrases of ``length`` words that occur ``min_count`` times or more: ``phrase`` (array of ranks) and ``n``.
+
+    They are summed up in ``groups`` groups.
+    """
     shared = ranked.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def written() -> Iterator[pa.RecordBatch]:
+            phrases, counts = summed(*map(np.concatenate, zip(*held)))
+            held.clear()
+            for group, data in grouped_phrases(phrases, counts, groups):
+                yield pa.RecordBatch.from_arrays([pa.array([group]), pa.array([data])], ["group", "phrases"])
+
         for batch in batches:
             for ranks in batch.column(0):
                 phrases, counts = frequent_phrases(unpacked(ranks.as_buffer()), length, shared.value)
-                wide = np.zeros((len(phrases), MAX_WORDS), np.int64)
-                wide[:, :length] = phrases
-                columns = [wide[:, 0] << 32 | wide[:, 1], wide[:, 2] << 32 | wide[:, 3], wide[:, 4].astype(np.int32), counts]
-                for start in range(0, len(phrases), 100_000):
-                    yield pa.RecordBatch.from_arrays([pa.array(c[start:start + 100_000]) for c in columns], ["head", "middle", "last", "n"])
+                held.append((phrases.astype(np.int32), counts))
+                if sum(len(c) for _, c in held) >= PHRASES_AT_ONCE:
+                    yield from written()
+        if held:
+            yield from written()
+
+    def total(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        parts = [ungrouped_phrases(data.as_buffer(), key[0].as_py(), groups, length) for data in group.column("phrases")]
+        phrases, counts = summed(*map(np.concatenate, zip(*parts)))
+        often = counts >= min_count
+        return pa.table({"phrase": pa.array(list(phrases[often]), pa.list_(pa.int32())), "n": counts[often]})
 
-    sums = ranked.mapInArrow(run, PHRASE_SCHEMA).groupBy("head", "middle", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    parts = [F.shiftright("head", 32), F.col("head").bitwiseAND(0xFFFFFFFF), F.shiftright("middle", 32), F.col("middle").bitwiseAND(0xFFFFFFFF), F.col("last")]
-    return sums.select(F.array(*[p.cast("int") for p in parts[:length]]).alias("phrase"), "n")
+    return ranked.mapInArrow(run, "group bigint, phrases binary").groupBy("group").applyInArrow(total, "phrase array<int>, n bigint")
 
 
 def phrase_filter(phrases: DataFrame, count: int) -> np.ndarray:
@@ -278,10 +349,11 @@ def collocations(
     words = kept_table(global_position(totals.where(F.col("f") >= min_count), order, "rank"), "frequent-words")
     ranked = kept_table(ranked_chunks(chunks, entries, words), "ranked-chunks")
 
+    groups = int((sizes.agg(F.sum("n")).first()[0] or 0) // GROUP_WORDS) + 1
     found = words.select(F.array(F.col("rank").cast("int")).alias("phrase"), F.col("f").alias("n"))
     known = None
     for length in range(2, MAX_WORDS + 1):
-        level = kept_table(counted_phrases(ranked, length, known, min_count), "phrases")
+        level = kept_table(counted_phrases(ranked, length, known, min_count, groups), "phrases")
         found = found.union(level)
         known = phrase_filter(level, level.count())
     by_rank = words.select(F.col("rank").cast("int").alias("rank"), "lang", "word")

@@ -65,3 +65,26 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
     want = plain_collocations(docs, 12, 50)
     assert len(want) > 100 and got == want
     assert c.collocations(table.where("false")).count() == 0
+
+
+def test_phrase_counts_move_in_few_bytes():
+    rng = np.random.default_rng(7)
+    for length in (2, 3, 5):
+        phrases = np.minimum(rng.zipf(1.3, (100_000, length)), 60_000).astype(np.int32)
+        phrases, counts = c.summed(phrases, np.ones(len(phrases), np.int64))
+        assert counts.sum() == 100_000
+        parts = dict(c.grouped_phrases(phrases, counts, 7))
+        assert sum(map(len, parts.values())) < 2 * length * len(phrases)
+        back = [c.ungrouped_phrases(pa.py_buffer(data), group, 7, length) for group, data in parts.items()]
+        assert max(len(n) for _, n in back) < 2 * len(phrases) / 7
+        found, n = c.summed(*map(np.concatenate, zip(*back)))
+        assert (found == phrases).all() and (n == counts).all()
+
+
+def test_phrases_are_counted_across_tasks_and_groups(spark, monkeypatch):
+    for name, size in (("CHUNK_WORDS", 200), ("PHRASES_AT_ONCE", 50), ("GROUP_WORDS", 500)):
+        monkeypatch.setattr(c, name, size)
+    rng = random.Random(11)
+    docs = [(rng.choice(["en", "de"]), " ".join(rng.choice("abcdefgh") for _ in range(50))) for _ in range(120)]
+    table = spark.createDataFrame(docs, "lang string, text string").repartition(3)
+    assert sorted(map(tuple, c.collocations(table, min_count=5, top=300).collect())) == plain_collocations(docs, 5, 300)
